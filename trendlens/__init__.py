@@ -12,3 +12,11 @@ built on Spark SQL, MLlib and Structured Streaming:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run on executors (pandas batch functions, state functions)
+# are shipped by value, so the workers need no installed copy of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.hashtags import fill_empty_hashtags as fill_empty
-from trendlens.operators import batches, hashtags, rankings
+from trendlens.operators import batches, hashtags, rankings, windows
 from trendlens.sources import topic
 
 
@@ -121,3 +121,21 @@ def windowed_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
             "records", "total_views", "total_likes", "total_comments",
         )
     )
+
+
+def sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact one-hour trailing totals reported after every complete batch."""
+    messages = _messages(spark, tables_dir)
+    return windows.sliding_totals(topic.decode_messages(messages), messages)
+
+
+def category_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hour trailing totals per category after every complete batch."""
+    messages = _messages(spark, tables_dir)
+    return windows.category_sliding_totals(topic.decode_messages(messages), messages)
+
+
+def bucket_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged-bucket estimate of the one-hour totals after every complete batch."""
+    messages = _messages(spark, tables_dir)
+    return windows.bucket_sliding_totals(topic.decode_messages(messages), messages)
