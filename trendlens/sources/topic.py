@@ -104,23 +104,29 @@ def parse_payload(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def record_fields(v: Column) -> dict[str, Column]:
+    """The typed record fields of a parsed payload ``v``, by name."""
+    return {
+        "video_id": _string_field(v, "video_id"),
+        "title": _string_field(v, "title"),
+        "published_at": parse_iso_utc(_string_field(v, "published_at")),
+        "channel": _string_field(v, "channel"),
+        "description": _string_field(v, "description"),
+        "hashtags": _tags_field(v),
+        "category": _string_field(v, "category"),
+        "views": _count_field(v, "views"),
+        "likes": _count_field(v, "likes"),
+        "comments": _count_field(v, "comments"),
+    }
+
+
 def _records_from_parsed(parsed: DataFrame) -> DataFrame:
-    v = F.col("_v")
-    published_text = _string_field(v, "published_at")
+    fields = record_fields(F.col("_v"))
     return parsed.where(F.col("reason").isNull()).select(
         "topic_partition",
         "msg_offset",
         F.col("sent_at").alias("ts"),
-        _string_field(v, "video_id").alias("video_id"),
-        _string_field(v, "title").alias("title"),
-        parse_iso_utc(published_text).alias("published_at"),
-        _string_field(v, "channel").alias("channel"),
-        _string_field(v, "description").alias("description"),
-        _tags_field(v).alias("hashtags"),
-        _string_field(v, "category").alias("category"),
-        _count_field(v, "views").alias("views"),
-        _count_field(v, "likes").alias("likes"),
-        _count_field(v, "comments").alias("comments"),
+        *[col.alias(name) for name, col in fields.items()],
     )
 
 

@@ -1,0 +1,151 @@
+"""The consumer's stateful step: cut count batches and keep the trailing window.
+
+One state per topic partition, as a partition is one ordered log.  Messages
+reach the state function unordered and in chunks, so they are buffered and
+processed strictly in offset order: a gap (an offset not yet delivered)
+holds back everything after it.  For each message in order:
+
+* a decodable record adds its counters to per-second sums and joins the
+  current batch; an undecodable one is emitted for the quarantine;
+* the last slot of a batch (offset ``25 b + 24``) completes it: the batch's
+  records are emitted with the exact trailing totals over
+  ``(now - 3600, now]`` of every record so far, ``now`` being that
+  message's whole second.
+
+Only seconds that a later window can still reach are kept: those after
+``max(now) - window - lateness``, where ``lateness`` bounds how far a
+batch's clock may run behind the newest one.  State is therefore at most
+the incomplete batch, the out-of-order buffer and ``window + lateness``
+per-second sums.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+
+BATCH_SIZE = 25
+WINDOW = 3600
+LATENESS = 7200
+
+RECORD_FIELDS = ["msg_offset", "ts", "video_id", "title", "category", "likes", "views", "comments", "hashtags"]
+
+OUTPUT_SCHEMA = T.StructType([
+    T.StructField("kind", T.StringType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("video_id", T.StringType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("likes", T.LongType()),
+    T.StructField("views", T.LongType()),
+    T.StructField("comments", T.LongType()),
+    T.StructField("hashtags", T.ArrayType(T.StringType())),
+    T.StructField("total_views", T.LongType()),
+    T.StructField("total_likes", T.LongType()),
+    T.StructField("total_comments", T.LongType()),
+    T.StructField("payload", T.StringType()),
+    T.StructField("reason", T.StringType()),
+])
+
+STATE_SCHEMA = T.StructType([
+    T.StructField("next_offset", T.LongType()),
+    T.StructField("max_now", T.LongType()),
+    T.StructField("seconds", T.ArrayType(T.LongType())),
+    T.StructField("sums", T.ArrayType(T.ArrayType(T.LongType()))),
+    T.StructField("current", T.StringType()),
+    T.StructField("waiting", T.StringType()),
+])
+
+INPUT_COLUMNS = ["topic_partition", "msg_offset", "second", "reason", "payload", *RECORD_FIELDS[1:]]
+
+
+def _value(x):
+    if x is None:
+        return None
+    if isinstance(x, float) and np.isnan(x):
+        return None
+    if isinstance(x, (np.integer,)):
+        return int(x)
+    if isinstance(x, np.ndarray):
+        return [str(t) for t in x.tolist()]
+    if isinstance(x, pd.Timestamp):
+        return int(x.value // 1000)
+    return x
+
+
+def _rows(pdf: pd.DataFrame) -> list[dict]:
+    out = []
+    for rec in pdf.to_dict("records"):
+        out.append({k: _value(v) for k, v in rec.items()})
+    return out
+
+
+def _null_row(part: int) -> dict:
+    return {f.name: None for f in OUTPUT_SCHEMA.fields} | {"topic_partition": part}
+
+
+def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATENESS):
+    """The state function for ``applyInPandasWithState`` keyed by topic partition."""
+
+    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        part = int(key[0])
+        if state.exists:
+            next_offset, max_now, seconds, sums, current, waiting = state.get
+            per_second = {int(s): list(v) for s, v in zip(seconds, sums)}
+            current = json.loads(current)
+            waiting = json.loads(waiting)
+        else:
+            next_offset, max_now, per_second, current, waiting = 0, None, {}, [], []
+        arrived = {m["msg_offset"]: m for m in waiting}
+        for chunk in chunks:
+            for m in _rows(chunk):
+                if m["msg_offset"] >= next_offset:
+                    arrived.setdefault(m["msg_offset"], m)
+        out: list[dict] = []
+        while next_offset in arrived:
+            m = arrived.pop(next_offset)
+            batch = next_offset // size
+            if m["reason"] is None:
+                sums = per_second.setdefault(m["second"], [0, 0, 0])
+                for i, c in enumerate(("views", "likes", "comments")):
+                    if m[c] is not None:
+                        sums[i] += m[c]
+                current.append({k: m[k] for k in RECORD_FIELDS})
+            else:
+                out.append(_null_row(part) | {
+                    "kind": "bad", "batch_id": batch, "msg_offset": m["msg_offset"], "ts": m["ts"],
+                    "payload": m["payload"], "reason": m["reason"],
+                })
+            if next_offset % size == size - 1:
+                now = m["second"]
+                max_now = now if max_now is None else max(max_now, now)
+                secs = np.fromiter(per_second.keys(), dtype=np.int64, count=len(per_second))
+                vals = np.array(list(per_second.values()), dtype=np.int64).reshape(-1, 3)
+                inside = (secs > now - window) & (secs <= now)
+                tv, tl, tc = (int(x) for x in vals[inside].sum(axis=0)) if len(secs) else (0, 0, 0)
+                out.append(_null_row(part) | {
+                    "kind": "totals", "batch_id": batch, "total_views": tv, "total_likes": tl, "total_comments": tc,
+                })
+                for r in current:
+                    out.append(_null_row(part) | {"kind": "record", "batch_id": batch} | r)
+                current = []
+                edge = max_now - window - lateness
+                per_second = {s: v for s, v in per_second.items() if s > edge}
+            next_offset += 1
+        state.update((
+            next_offset, max_now, list(per_second.keys()), list(per_second.values()),
+            json.dumps(current), json.dumps(list(arrived.values())),
+        ))
+        if out:
+            pdf = pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())
+            pdf["ts"] = pd.to_datetime(pdf["ts"], unit="us", utc=True)
+            yield pdf
+
+    return step
