@@ -116,7 +116,7 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
                 sums = per_second.setdefault(m["second"], [0, 0, 0])
                 for i, c in enumerate(("views", "likes", "comments")):
                     if m[c] is not None:
-                        sums[i] += m[c]
+                        sums[i] += int(m[c])
                 current.append({k: m[k] for k in RECORD_FIELDS})
             else:
                 out.append(_null_row(part) | {
@@ -140,7 +140,7 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
                 per_second = {s: v for s, v in per_second.items() if s > edge}
             next_offset += 1
         state.update((
-            next_offset, max_now, list(per_second.keys()), list(per_second.values()),
+            next_offset, max_now, [int(k) for k in per_second], [[int(x) for x in v] for v in per_second.values()],
             json.dumps(current), json.dumps(list(arrived.values())),
         ))
         if out:
