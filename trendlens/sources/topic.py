@@ -55,73 +55,80 @@ def topic_folder(tables_dir: str) -> str:
     return table_path(tables_dir, "topic_messages")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+FIELDS = ["video_id", "title", "published_at", "channel", "description", "hashtags", "category",
+          "views", "likes", "comments"]
 
 
-def _json_type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def _f(name: str) -> Column:
+    return F.col("_j").getField(name)
 
 
-def _string_field(v: Column, name: str) -> Column:
-    f = _field(v, name)
-    return F.when(_json_type(f) == "STRING", F.variant_get(f, "$", "string"))
+def _t(name: str) -> Column:
+    return F.col(f"_t_{name}")
 
 
-def _count_field(v: Column, name: str) -> Column:
+def _string(name: str) -> Column:
+    """The field when it is a JSON string, else null."""
+    return F.when(_t(name) == "STRING", F.variant_get(_f(name), "$", "string"))
+
+
+def _count(name: str) -> Column:
     """A JSON integer, or a JSON string of decimal digits, as bigint; else null."""
-    f = _field(v, name)
-    kind = _json_type(f)
-    as_text = F.variant_get(f, "$", "string")
+    as_text = F.variant_get(_f(name), "$", "string")
     return (
-        F.when(kind == "BIGINT", F.variant_get(f, "$", "bigint"))
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        F.when(_t(name) == "BIGINT", F.variant_get(_f(name), "$", "bigint"))
+        .when((_t(name) == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
     )
 
 
-def _tags_field(v: Column) -> Column:
+def _tags() -> Column:
     """The array's string elements; [] when absent, null or not an array."""
-    f = _field(v, "hashtags")
-    elems = F.try_variant_get(f, "$", "array<variant>")
+    elems = F.when(F.startswith(_t("hashtags"), F.lit("ARRAY")), F.variant_get(_f("hashtags"), "$", "array<variant>"))
     strings = F.filter(elems, lambda e: F.schema_of_variant(e) == "STRING")
     as_text = F.transform(strings, lambda e: F.variant_get(e, "$", "string"))
     return F.coalesce(as_text, F.array().cast("array<string>"))
 
 
+OBJECT_OF_FIELDS = "struct<" + ",".join(f"{n}:variant" for n in FIELDS) + ">"
+
+
 def parse_payload(messages: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed payload) and ``reason`` (null when decodable)."""
-    v = F.try_parse_json("payload")
-    parsed = messages.withColumn("_v", v)
-    pv = F.col("_v")
-    is_object = F.coalesce(F.startswith(_json_type(pv), F.lit("OBJECT<")), F.lit(False))
-    vid_is_string = F.coalesce(_json_type(_field(pv, "video_id")) == "STRING", F.lit(False))
+    """Parse each payload once into a VARIANT and add ``reason`` (null when decodable).
+
+    The parsed value is cast once to a struct of the message's fields, each
+    kept as a VARIANT with its JSON type (``_j``, ``_t_*``); the cast fails,
+    giving null, exactly when the payload is not a JSON object.
+    """
+    parsed = messages.withColumn("_v", F.try_parse_json("payload"))
+    parsed = parsed.withColumn("_j", F.try_variant_get(F.col("_v"), "$", OBJECT_OF_FIELDS))
+    parsed = parsed.withColumns({f"_t_{n}": F.schema_of_variant(_f(n)) for n in FIELDS})
     reason = (
         F.when(F.col("payload").isNull(), F.lit("null"))
-        .when(pv.isNull(), F.lit("not_json"))
-        .when(~is_object, F.lit("not_object"))
-        .when(~vid_is_string, F.lit("no_video_id"))
+        .when(F.col("_v").isNull(), F.lit("not_json"))
+        .when(F.col("_j").isNull(), F.lit("not_object"))
+        .when(~F.coalesce(_t("video_id") == "STRING", F.lit(False)), F.lit("no_video_id"))
     )
     return parsed.withColumn("reason", reason)
 
 
-def record_fields(v: Column) -> dict[str, Column]:
-    """The typed record fields of a parsed payload ``v``, by name."""
+def record_fields() -> dict[str, Column]:
+    """The typed record fields of a parsed payload (see ``parse_payload``), by name."""
     return {
-        "video_id": _string_field(v, "video_id"),
-        "title": _string_field(v, "title"),
-        "published_at": parse_iso_utc(_string_field(v, "published_at")),
-        "channel": _string_field(v, "channel"),
-        "description": _string_field(v, "description"),
-        "hashtags": _tags_field(v),
-        "category": _string_field(v, "category"),
-        "views": _count_field(v, "views"),
-        "likes": _count_field(v, "likes"),
-        "comments": _count_field(v, "comments"),
+        "video_id": _string("video_id"),
+        "title": _string("title"),
+        "published_at": parse_iso_utc(_string("published_at")),
+        "channel": _string("channel"),
+        "description": _string("description"),
+        "hashtags": _tags(),
+        "category": _string("category"),
+        "views": _count("views"),
+        "likes": _count("likes"),
+        "comments": _count("comments"),
     }
 
 
 def _records_from_parsed(parsed: DataFrame) -> DataFrame:
-    fields = record_fields(F.col("_v"))
+    fields = record_fields()
     return parsed.where(F.col("reason").isNull()).select(
         "topic_partition",
         "msg_offset",

@@ -33,7 +33,7 @@ def batcher_input(messages: DataFrame) -> DataFrame:
     """Every message with its second, its quarantine reason and, when it
     decodes, the record fields the per-batch results use."""
     parsed = parse_payload(messages)
-    fields = record_fields(F.col("_v"))
+    fields = record_fields()
     ok = F.col("reason").isNull()
     return parsed.select(
         "topic_partition", "msg_offset", F.unix_seconds("sent_at").alias("second"), "reason", "payload",
