@@ -162,7 +162,7 @@ def test_encode_round_trip(spark, odd):
             assert back.get(k) == r[k]
 
 
-def test_extract_matches_python_reference_rule(spark, odd):
+def test_extract_matches_python_regex_rule(spark, odd):
     import regex
 
     responses = landed.distinct_responses(landed.read_video_responses(spark, odd))

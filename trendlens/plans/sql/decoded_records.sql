@@ -18,8 +18,8 @@ records AS (
         CASE WHEN json_type(payload, '$.channel') = 'VARCHAR' THEN payload ->> '$.channel' END AS channel,
         CASE WHEN json_type(payload, '$.description') = 'VARCHAR' THEN payload ->> '$.description' END AS description,
         CASE WHEN json_type(payload, '$.hashtags') = 'ARRAY'
-             THEN list_transform(list_filter(json_extract(payload, '$.hashtags[*]'), x -> json_type(x) = 'VARCHAR'),
-                                 x -> x ->> '$')
+             THEN list_transform(list_filter(json_extract(payload, '$.hashtags[*]'), lambda x: json_type(x) = 'VARCHAR'),
+                                 lambda x: x ->> '$')
              ELSE []::VARCHAR[] END AS hashtags,
         CASE WHEN json_type(payload, '$.category') = 'VARCHAR' THEN payload ->> '$.category' END AS category,
         CASE WHEN json_type(payload, '$.views') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(payload ->> '$.views' AS BIGINT)
