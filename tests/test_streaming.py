@@ -136,3 +136,23 @@ def test_dashboard_reads(spark):
     assert sorted(r.category for r in mixed) == sorted([f"d{r}" for r in range(1, 5)] + [f"c{r}" for r in range(7, 13)])
     empty = spark.createDataFrame([], cats.schema)
     assert serve.recent_categories(empty).count() == 0
+
+
+@pytest.mark.parametrize("mode", ["exact", "bloom"])
+def test_ingest_stream_equals_batch_and_quarantines(spark, odd, scratch, mode):
+    from trendlens.plans import ingest_jobs
+    from trendlens.streaming.ingest_stream import read_published, read_quarantine, start_ingest_stream
+
+    responses = read_table(spark, odd, "video_responses")
+    folder = f"{scratch}/responses"
+    top = responses.agg(F.max("seq")).first()[0]
+    for lo in range(0, top + 1, top // 4 + 1):
+        responses.where((F.col("seq") >= lo) & (F.col("seq") < lo + top // 4 + 1)).coalesce(1) \
+            .write.mode("append").parquet(folder)
+    q = start_ingest_stream(spark, odd, f"{scratch}/out", f"{scratch}/ck", mode=mode, max_files_per_trigger=1,
+                            responses_path=folder)
+    q.awaitTermination()
+    assert rows_of(read_published(spark, f"{scratch}/out")) == rows_of(ingest_jobs.published_rows(spark, odd, mode))
+    rejected = {r.seq: r.reason for r in read_quarantine(spark, f"{scratch}/out").collect()}
+    reasons = {r.seq: r.reason for r in ingest_jobs.validate_video_responses(spark, odd).collect() if r.reason}
+    assert {s: r for s, r in rejected.items() if r != "no_hit"} == reasons

@@ -14,6 +14,8 @@ from trendlens.operators import ingest
 from trendlens.sources import landed
 from trendlens.sources.sinks import encode_messages
 from trendlens.sources.tables import read_table
+from trendlens.session import new_work_dir
+from trendlens.streaming.ingest_stream import read_published, start_ingest_stream
 
 PUBLISHED_COLUMNS = [
     "seq", "video_id", "title", "published_at", "channel", "description", "hashtags",
@@ -122,16 +124,36 @@ def published_rows(spark: SparkSession, tables_dir: str, first_seen: str = "exac
     return kept.select(*PUBLISHED_COLUMNS)
 
 
+def run_ingest_stream(spark: SparkSession, tables_dir: str, mode: str) -> str:
+    """Run the streaming ingest job over the landed responses; returns its output folder."""
+    work = new_work_dir(spark, f"ingest-{mode}")
+    query = start_ingest_stream(spark, tables_dir, f"{work}/out", f"{work}/checkpoint", mode=mode)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return f"{work}/out"
+
+
 def publish_video_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest job's messages, with exact first-seen hashtags."""
-    return published_rows(spark, tables_dir, "exact")
+    """The ingest job run as a stream: published rows with exact first-seen hashtags.
+
+    Its messages are written one JSON object per line, and rejected responses
+    go whole, with their reason, to a quarantine table.
+    """
+    return read_published(spark, run_ingest_stream(spark, tables_dir, "exact"))
 
 
 def publish_video_messages_bloom(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ingest job's messages, with the Bloom-filter first-seen test."""
-    return published_rows(spark, tables_dir, "bloom")
+    """The ingest job run as a stream with the Bloom-filter first-seen test."""
+    return read_published(spark, run_ingest_stream(spark, tables_dir, "bloom"))
+
+
+def quarantine_responses(spark: SparkSession, tables_dir: str, target: str) -> None:
+    """Write rejected landed responses, whole and with their reason, to ``target``."""
+    raw = landed.read_video_responses(spark, tables_dir)
+    ingest.rejected_responses(raw, landed.distinct_responses(raw)).write.mode("overwrite").parquet(target)
 
 
 def encode_video_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published rows encoded as the topic's JSON messages: (seq, payload)."""
-    return encode_messages(publish_video_messages(spark, tables_dir))
+    return encode_messages(published_rows(spark, tables_dir, "exact"))

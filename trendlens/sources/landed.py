@@ -25,14 +25,15 @@ def read_video_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "video_responses")
 
 
-def flat_responses(raw: DataFrame) -> DataFrame:
+def flat_responses(raw: DataFrame, keep_items: bool = False) -> DataFrame:
     """One flat row per landed row: request fields, the first item's fields as text,
-    and flags telling which parts of the first item exist (not de-duplicated)."""
+    and flags telling which parts of the first item exist (not de-duplicated).
+    ``keep_items`` also keeps the landed item list, for quarantining whole rows."""
     item = F.get(F.col("items"), 0)
     snippet = item.getField("snippet")
     stats = item.getField("statistics")
     return raw.select(
-        "seq", "poll_id", "requested_id", "ingest_ts",
+        "seq", "poll_id", "requested_id", "ingest_ts", *(["items"] if keep_items else []),
         F.size("items").alias("_size"),
         item.isNotNull().alias("has_item"),
         snippet.isNotNull().alias("has_snippet"),
