@@ -128,13 +128,16 @@ def record_fields() -> dict[str, Column]:
 
 
 def _records_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Decoded records of the parsed messages that decode.
+
+    The decoded row is produced by a one-row generator, so the decodability
+    filter above it is not pushed down into the scan, where it would parse
+    every payload a second time.
+    """
     fields = record_fields()
-    return parsed.where(F.col("reason").isNull()).select(
-        "topic_partition",
-        "msg_offset",
-        F.col("sent_at").alias("ts"),
-        *[col.alias(name) for name, col in fields.items()],
-    )
+    row = F.struct(F.col("reason"), F.col("sent_at").alias("ts"), *[col.alias(name) for name, col in fields.items()])
+    decoded = parsed.select("topic_partition", "msg_offset", F.inline(F.array(row)))
+    return decoded.where(F.col("reason").isNull()).select(RECORD_COLUMNS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
