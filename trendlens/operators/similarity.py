@@ -21,14 +21,15 @@ effect one video's own tags plus the shared 'none_cluster'.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import BucketedRandomProjectionLSH, HashingTF
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import math
+
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from trendlens.functions.hashtags import NONE_TAG, fill_empty_hashtags, tokenize
+from trendlens.functions.noise import uniform
 
 NUM_FEATURES = 100
 THRESHOLD = 1.0
@@ -141,32 +142,44 @@ def similar_hashtag_pairs(tfidf: DataFrame, threshold: float = THRESHOLD) -> Dat
     )
 
 
-def lsh_model(seed: int = 42, tables: int = 3, bucket_length: float = 2.0, num_features: int = NUM_FEATURES):
-    """MLlib's random-projection LSH for ``num_features``-wide vectors with an explicit seed.
+def unit_vectors(spark: SparkSession, seed: int = 42, tables: int = 3,
+                 num_features: int = NUM_FEATURES) -> DataFrame:
+    """(feature, u0 .. u{tables-1}): ``tables`` random unit vectors fixed by the seed.
 
-    Fitting only draws the random unit vectors from the seed and the vector
-    width, so the model is fitted on a single zero vector of that width.
+    Each coordinate is a standard normal draw (Box-Muller over two keyed
+    uniforms), and each vector is scaled to length 1, so its direction is
+    uniform on the sphere.  The table has ``num_features`` rows.
     """
-    spark = SparkSession.getActiveSession()
-    one = spark.createDataFrame([(Vectors.dense([0.0] * num_features),)],
-                                StructType([StructField("features", VectorUDT())]))
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", numHashTables=tables,
-                                      bucketLength=bucket_length, seed=seed)
-    return lsh.fit(one)
+    grid = spark.range(tables * num_features).select(
+        (F.col("id") % num_features).cast("int").alias("feature"),
+        (F.col("id") / num_features).cast("int").alias("t"),
+    )
+    u1 = uniform(seed, "lsh-radius", F.col("t"), F.col("feature"))
+    u2 = uniform(seed, "lsh-angle", F.col("t"), F.col("feature"))
+    normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
+    drawn = grid.withColumn("g", normal)
+    norms = drawn.groupBy("t").agg(F.sqrt(F.sum(F.col("g") * F.col("g"))).alias("norm"))
+    unit = drawn.join(norms, "t").withColumn("u", F.col("g") / F.col("norm"))
+    return unit.groupBy("feature").agg(
+        *[F.max(F.when(F.col("t") == i, F.col("u"))).alias(f"u{i}") for i in range(tables)]
+    )
 
 
 def lsh_signatures(tfidf: DataFrame, seed: int = 42, tables: int = 3, bucket_length: float = 2.0,
                    num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add ``h0..h{tables-1}``: ``floor(x . u_i / bucket_length)`` for the model's unit vectors."""
-    model = lsh_model(seed, tables, bucket_length, num_features)
-    feats = tfidf.withColumn(
-        "features", array_to_vector(dense_features(F.col("bucket"), F.col("weight"), num_features))
-    )
-    hashed = model.transform(feats)
-    out = hashed
-    for i in range(tables):
-        out = out.withColumn(f"h{i}", vector_to_array(F.get(F.col("hashes"), i))[0])
-    return out.drop("features", "hashes")
+    """Add ``h0..h{tables-1}``: ``floor(x . u_i / bucket_length)`` of random-projection LSH.
+
+    ``x`` has its one weight at ``bucket``, so ``x . u_i`` is that weight
+    times ``u_i[bucket]``: a broadcast join with the unit-vector table (its
+    size is the vector width) replaces dense vector products.  A zero vector
+    hashes to 0 in every table.
+    """
+    units = F.broadcast(unit_vectors(tfidf.sparkSession, seed, tables, num_features))
+    joined = tfidf.join(units, tfidf["bucket"] == units["feature"], "left").drop("feature")
+    return joined.withColumns({
+        f"h{i}": F.floor(F.coalesce(F.col("weight") * F.col(f"u{i}"), F.lit(0.0)) / F.lit(bucket_length)).cast("double")
+        for i in range(tables)
+    }).drop(*[f"u{i}" for i in range(tables)])
 
 
 def approx_similar_hashtag_pairs(tfidf: DataFrame, seed: int = 42, tables: int = 3, bucket_length: float = 2.0,
