@@ -9,11 +9,12 @@ import os
 import duckdb
 import pytest
 
-from trendlens.plans import ingest_jobs, topic_jobs
+from trendlens.plans import feature_jobs, ingest_jobs, stream_jobs, topic_jobs
 from trendlens.plans.sql import available, reference_sql
 
 TABLES = ["category_responses", "search_polls", "video_responses", "video_catalog", "topic_messages", "video_labels"]
-JOBS = {name: getattr(topic_jobs, name, None) or getattr(ingest_jobs, name) for name in available()}
+PLANS = (stream_jobs, topic_jobs, ingest_jobs, feature_jobs)
+JOBS = {name: next(getattr(m, name) for m in PLANS if hasattr(m, name)) for name in available()}
 
 
 def _norm(v):

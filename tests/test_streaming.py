@@ -156,3 +156,11 @@ def test_ingest_stream_equals_batch_and_quarantines(spark, odd, scratch, mode):
     rejected = {r.seq: r.reason for r in read_quarantine(spark, f"{scratch}/out").collect()}
     reasons = {r.seq: r.reason for r in ingest_jobs.validate_video_responses(spark, odd).collect() if r.reason}
     assert {s: r for s, r in rejected.items() if r != "no_hit"} == reasons
+
+
+def test_dashboard_latest_batch_option(spark):
+    rows = [(0, 1, r, f"c{r}", 100 - r) for r in range(1, 13)] + [(0, 2, r, f"d{r}", 10 - r) for r in range(1, 5)]
+    cats = spark.createDataFrame(rows, "topic_partition int, batch_id bigint, rank int, category string, "
+                                       "total_views bigint")
+    got = [r.category for r in sorted(serve.recent_categories(cats, latest_batch=True).collect(), key=lambda r: r.slot)]
+    assert got == ["d1", "d2", "d3", "d4"]

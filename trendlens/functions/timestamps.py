@@ -16,8 +16,3 @@ def parse_iso_utc(text: Column | str) -> Column:
     as_utc = F.concat(F.regexp_replace(col, "Z$", ""), F.lit("Z"))
     return F.when(col.rlike(ISO_UTC_PATTERN), as_utc.try_cast("timestamp"))
 
-
-def epoch_second(ts: Column | str) -> Column:
-    """Whole epoch second (floor) of a timestamp."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_seconds(col)

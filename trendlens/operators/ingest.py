@@ -16,9 +16,6 @@ from trendlens.functions.counts import count_is_malformed, parse_count
 from trendlens.functions.hashtags import extract_hashtags
 from trendlens.functions.timestamps import parse_iso_utc
 
-REJECT_REASONS = ("no_items", "no_snippet", "no_statistics", "missing_field", "bad_count")
-
-
 def rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: null for a usable response, else the first failing check.
 

@@ -25,22 +25,31 @@ def latest_metrics(metrics: DataFrame) -> DataFrame:
     return latest.select("topic_partition", "m.batch_id", "m.total_views", "m.total_likes", "m.total_comments")
 
 
-def recent_rows(results: DataFrame, n: int = 10) -> DataFrame:
-    """The last n stored rows per partition, newest first, numbered ``slot`` 1..n."""
+def recent_rows(results: DataFrame, n: int = 10, latest_batch: bool = False) -> DataFrame:
+    """The last n stored rows per partition, newest first, numbered ``slot`` 1..n.
+
+    With ``latest_batch`` the rows are those of each partition's newest
+    batch instead, in rank order (at most n).
+    """
+    if latest_batch:
+        newest = results.groupBy("topic_partition").agg(F.max("batch_id").alias("batch_id"))
+        rows = results.join(newest, ["topic_partition", "batch_id"])
+        w = Window.partitionBy("topic_partition").orderBy(F.col("rank").asc())
+        return rows.withColumn("slot", F.row_number().over(w).cast("int")).where(F.col("slot") <= n)
     w = Window.partitionBy("topic_partition").orderBy(F.col("batch_id").desc(), F.col("rank").desc())
     return results.withColumn("slot", F.row_number().over(w).cast("int")).where(F.col("slot") <= n)
 
 
-def recent_results(results: DataFrame, n: int = 10) -> DataFrame:
+def recent_results(results: DataFrame, n: int = 10, latest_batch: bool = False) -> DataFrame:
     """The dashboard's video table: the last n stored leaderboard rows."""
-    return recent_rows(results, n).select(
+    return recent_rows(results, n, latest_batch).select(
         "topic_partition", "slot", "batch_id", "rank", "title", "category", "likes", "views", "comments"
     )
 
 
-def recent_categories(categories: DataFrame, n: int = 10) -> DataFrame:
+def recent_categories(categories: DataFrame, n: int = 10, latest_batch: bool = False) -> DataFrame:
     """The last n stored category rows, re-sorted by views (then name, null last, then batch)."""
-    last = recent_rows(categories, n)
+    last = recent_rows(categories, n, latest_batch)
     w = Window.partitionBy("topic_partition").orderBy(
         F.col("total_views").desc(), F.col("category").asc_nulls_last(), F.col("batch_id").desc()
     )

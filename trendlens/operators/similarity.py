@@ -33,7 +33,6 @@ from trendlens.functions.noise import uniform
 
 NUM_FEATURES = 100
 THRESHOLD = 1.0
-OCC_KEY = ["topic_partition", "msg_offset", "pos"]
 SCOPE = ["topic_partition", "batch_id"]
 
 

@@ -1,16 +1,17 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, one file per job.
 
 Each file is a query over the input tables registered as views under their
-own names; tests compare the Spark job with it.  ``decoded_records.sql`` and
-``distinct_responses.sql`` are shared prefixes, spliced in where a query
-names ``{records}`` or ``{responses}``.
+own names; tests compare the Spark job with it.  ``decoded_records.sql``,
+``distinct_responses.sql`` and ``sliding_window_metrics.sql`` (the five
+stored per-batch results) are shared parts, spliced in where a query names
+them in braces.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-SHARED = ("decoded_records", "distinct_responses")
+SHARED = ("decoded_records", "distinct_responses", "sliding_window_metrics")
 
 
 def _text(name: str) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import batches, serve
-from trendlens.operators.snapshots import SnapshotTable, latest_video_snapshots as snapshot_table
+from trendlens.operators.snapshots import SnapshotTable
 from trendlens.schemas import RESULT_NAMES
 from trendlens.session import new_work_dir
 from trendlens.sources import topic
@@ -118,7 +118,3 @@ def latest_video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.merge(records)
     return table.read()
 
-
-def latest_video_snapshots_at_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The same snapshot table computed from all records in one aggregation."""
-    return snapshot_table(topic.decode_messages(topic.read_topic(spark, tables_dir)))

@@ -10,8 +10,8 @@ expires.  In the exact form it is keyed by tag and holds the tag's first
 sighting.  In the Bloom form it is keyed by a shard of the filter's bit
 positions and holds that shard's bits; an occurrence passes when it is the
 first to set one of its bits, which is the sequential filter's rule.  Each
-response also travels through the state step as one row keyed by its
-``seq``, so responses without new tags are published too.  A response
+response also travels through the state step as a stateless row (in one of
+``MARKER_GROUPS`` groups), so responses without new tags are published too.  A response
 landed twice is dropped before that step by a de-duplication on ``seq``
 whose state is released once the copy can no longer arrive
 (``dedupe_hours`` after landing).
@@ -40,8 +40,6 @@ from trendlens.sources import landed
 from trendlens.sources.sinks import payload_of
 from trendlens.sources.tables import read_table, stream_location, table_path
 
-ROW_FIELDS = ["video_id", "title", "published_at", "channel", "description", "category", "views", "likes", "comments"]
-
 STEP_OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("seq", T.LongType()),
@@ -61,6 +59,9 @@ ROW_SCHEMA = T.StructType([f for f in PUBLISHED_MESSAGE.fields if f.name != "has
     T.StructField("landed", T.StringType()),
 ])
 
+# Response rows need no state; they pass the state step in this many groups.
+MARKER_GROUPS = 256
+
 QUARANTINE_SCHEMA = T.StructType([f for f in VIDEO_RESPONSES.fields] + [T.StructField("reason", T.StringType())])
 
 
@@ -69,7 +70,7 @@ def _step(bits_per_shard: int, shards: int):
         kind, _ = key
         rows = pd.concat(list(chunks), ignore_index=True)
         if kind == "row":
-            yield rows.head(1)[["kind", "seq", "pos", "tag", "row"]]
+            yield rows[["kind", "seq", "pos", "tag", "row"]]
             return
         rows = rows.drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
         if kind == "tag":
@@ -123,7 +124,7 @@ def first_seen_step(rows: DataFrame, mode: str = "exact", capacity: int = 10_000
         F.when(F.col("rejected").isNull(), extract_hashtags("description")).otherwise(
             F.array().cast("array<string>")).alias("hashtags"),
     )
-    markers = body.select(F.lit("row").alias("key_kind"), F.col("seq").cast("string").alias("key"),
+    markers = body.select(F.lit("row").alias("key_kind"), F.pmod(F.col("seq"), F.lit(MARKER_GROUPS)).cast("string").alias("key"),
                           F.lit("row").alias("kind"), "seq", F.lit(None).cast("int").alias("pos"),
                           F.lit(None).cast("string").alias("tag"), "row", F.lit(None).cast("bigint").alias("bit"))
     occ = body.select("seq", F.posexplode("hashtags").alias("pos", "tag"))
