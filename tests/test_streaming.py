@@ -68,8 +68,10 @@ def _same_as_batch(spark, store, tables):
 
 
 def test_stream_equals_batch_over_many_micro_batches(spark, odd, landed, scratch):
-    store = run_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
+    store = run_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1,
+                             bucket_estimates=True)
     _same_as_batch(spark, store, odd)
+    assert rows_of(store.read("bucket_window_metrics")) == rows_of(topic_jobs.bucket_sliding_totals(spark, odd))
     quarantined = {(r.topic_partition, r.msg_offset) for r in store.read_quarantine().collect()}
     assert len(quarantined) == topic_jobs.undecodable_messages(spark, odd).count()
 

@@ -10,7 +10,8 @@ holds back everything after it.  For each message in order:
 * the last slot of a batch (offset ``25 b + 24``) completes it: the batch's
   records are emitted with the exact trailing totals over
   ``(now - 3600, now]`` of every record so far, ``now`` being that
-  message's whole second.
+  message's whole second, and with the merged-bucket estimates of the same
+  totals (``bucket_*``), whose buckets the state also keeps.
 
 Only seconds that a later window can still reach are kept: those after
 ``max(now) - window - lateness``, where ``lateness`` bounds how far a
@@ -28,6 +29,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
+from trendlens.operators.windows import BucketWindow
+
 BATCH_SIZE = 25
 WINDOW = 3600
 LATENESS = 7200
@@ -50,6 +53,9 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("total_views", T.LongType()),
     T.StructField("total_likes", T.LongType()),
     T.StructField("total_comments", T.LongType()),
+    T.StructField("bucket_views", T.LongType()),
+    T.StructField("bucket_likes", T.LongType()),
+    T.StructField("bucket_comments", T.LongType()),
     T.StructField("payload", T.StringType()),
     T.StructField("reason", T.StringType()),
 ])
@@ -61,6 +67,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("sums", T.ArrayType(T.ArrayType(T.LongType()))),
     T.StructField("current", T.StringType()),
     T.StructField("waiting", T.StringType()),
+    T.StructField("buckets", T.StringType()),
 ])
 
 INPUT_COLUMNS = ["topic_partition", "msg_offset", "second", "reason", "payload", *RECORD_FIELDS[1:]]
@@ -96,11 +103,14 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
 
     def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         part = int(key[0])
+        estimators = [BucketWindow(window) for _ in range(3)]
         if state.exists:
-            next_offset, max_now, seconds, sums, current, waiting = state.get
+            next_offset, max_now, seconds, sums, current, waiting, buckets = state.get
             per_second = {int(s): list(v) for s, v in zip(seconds, sums)}
             current = json.loads(current)
             waiting = json.loads(waiting)
+            for est, saved in zip(estimators, json.loads(buckets)):
+                est.buckets = [tuple(b) for b in saved]
         else:
             next_offset, max_now, per_second, current, waiting = 0, None, {}, [], []
         arrived = {m["msg_offset"]: m for m in waiting}
@@ -117,6 +127,7 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
                 for i, c in enumerate(("views", "likes", "comments")):
                     if m[c] is not None:
                         sums[i] += int(m[c])
+                        estimators[i].add(int(m[c]), m["second"])
                 current.append({k: m[k] for k in RECORD_FIELDS})
             else:
                 out.append(_null_row(part) | {
@@ -132,6 +143,8 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
                 tv, tl, tc = (int(x) for x in vals[inside].sum(axis=0)) if len(secs) else (0, 0, 0)
                 out.append(_null_row(part) | {
                     "kind": "totals", "batch_id": batch, "total_views": tv, "total_likes": tl, "total_comments": tc,
+                    "bucket_views": estimators[0].estimate(), "bucket_likes": estimators[1].estimate(),
+                    "bucket_comments": estimators[2].estimate(),
                 })
                 for r in current:
                     out.append(_null_row(part) | {"kind": "record", "batch_id": batch} | r)
@@ -142,6 +155,7 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
         state.update((
             next_offset, max_now, [int(k) for k in per_second], [[int(x) for x in v] for v in per_second.values()],
             json.dumps(current), json.dumps(list(arrived.values())),
+            json.dumps([[list(b) for b in est.buckets] for est in estimators]),
         ))
         if out:
             pdf = pd.DataFrame(out, columns=OUTPUT_SCHEMA.fieldNames())

@@ -54,8 +54,12 @@ def batch_messages(messages: DataFrame, size: int = BATCH_SIZE, window: int = WI
     )
 
 
-def store_batches(store: ResultStore, emitted: DataFrame, epoch: int) -> None:
-    """Compute and store the five results of the batches completed in one micro-batch."""
+def store_batches(store: ResultStore, emitted: DataFrame, epoch: int, bucket_estimates: bool = False) -> None:
+    """Compute and store the five results of the batches completed in one micro-batch.
+
+    With ``bucket_estimates`` the merged-bucket estimates of the trailing
+    totals are stored too, as ``bucket_window_metrics``.
+    """
     emitted = emitted.persist()
     try:
         records = emitted.where(F.col("kind") == "record")
@@ -68,6 +72,10 @@ def store_batches(store: ResultStore, emitted: DataFrame, epoch: int) -> None:
         store.write("top_videos_by_views", rankings.top_videos_by_views(by_batch))
         store.write("top_categories", rankings.top_categories(by_batch))
         store.write("top_hashtags", rankings.first_hashtags(by_batch))
+        if bucket_estimates:
+            store.write("bucket_window_metrics", emitted.where(F.col("kind") == "totals").select(
+                "topic_partition", "batch_id", F.col("bucket_views").alias("total_views"),
+                F.col("bucket_likes").alias("total_likes"), F.col("bucket_comments").alias("total_comments")))
         bad = emitted.where(F.col("kind") == "bad").select("topic_partition", "msg_offset", "ts", "payload", "reason")
         store.write_quarantine(bad, epoch)
     finally:
@@ -78,7 +86,7 @@ def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkp
                        fmt: str = "parquet", options: dict[str, str] | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
                        size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATENESS,
-                       on_batch=None) -> StreamingQuery:
+                       on_batch=None, bucket_estimates: bool = False) -> StreamingQuery:
     """Start the consumer job; returns the running query.
 
     ``source`` is a folder of landed topic files (``fmt='parquet'``) or, with
@@ -98,7 +106,7 @@ def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkp
     def sink(df: DataFrame, epoch: int) -> None:
         if on_batch is not None:
             on_batch(epoch)
-        store_batches(store, df, epoch)
+        store_batches(store, df, epoch, bucket_estimates)
 
     writer = emitted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
