@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is sent whole to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The side marked for a broadcast join when it has at most ``max_rows`` rows.
+
+    The count is one small job over the side; a larger side is left to a
+    shuffle join (or to adaptive execution once its real size is known).
+    """
+    return F.broadcast(side) if side.limit(max_rows + 1).count() <= max_rows else side
