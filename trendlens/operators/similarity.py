@@ -25,7 +25,7 @@ import math
 
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.hashtags import NONE_TAG, fill_empty_hashtags, tokenize
@@ -76,13 +76,18 @@ def hashtag_tfidf(tf: DataFrame) -> DataFrame:
     """Add ``weight = tf * ln((m + 1) / (df(bucket) + 1))``, refitted per batch.
 
     ``m`` is the batch's number of occurrences and ``df(b)`` how many of them
-    fall in bucket ``b``; both are small aggregates joined back on the batch.
+    fall in bucket ``b``.  Both are window counts: the occurrences are
+    shuffled once by batch, and the per-bucket window reuses that
+    partitioning, since a batch holds the occurrences of only 25 messages.
     """
-    m = tf.groupBy(*SCOPE).agg(F.count(F.lit(1)).alias("_m"))
-    df = tf.where(F.col("bucket").isNotNull()).groupBy(*SCOPE, "bucket").agg(F.count(F.lit(1)).alias("_df"))
-    joined = tf.join(m, SCOPE).join(df, [*SCOPE, "bucket"], "left")
+    by_batch = Window.partitionBy(*SCOPE)
+    by_bucket = Window.partitionBy(*SCOPE, "bucket")
+    counted = tf.withColumn("_m", F.count(F.lit(1)).over(by_batch)).withColumn(
+        "_df", F.count(F.lit(1)).over(by_bucket))
     weight = F.col("tf") * F.log((F.col("_m") + F.lit(1)) / (F.col("_df") + F.lit(1)))
-    return joined.withColumn("weight", F.coalesce(weight, F.lit(0.0))).drop("_m", "_df")
+    return counted.withColumn(
+        "weight", F.when(F.col("bucket").isNotNull(), weight).otherwise(F.lit(0.0))
+    ).drop("_m", "_df")
 
 
 def tfidf_occurrences(batch_records: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
