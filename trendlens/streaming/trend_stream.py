@@ -13,6 +13,8 @@ attempt left behind instead of adding to it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,27 +59,36 @@ def batch_messages(messages: DataFrame, size: int = BATCH_SIZE, window: int = WI
 def store_batches(store: ResultStore, emitted: DataFrame, epoch: int, bucket_estimates: bool = False) -> None:
     """Compute and store the five results of the batches completed in one micro-batch.
 
-    With ``bucket_estimates`` the merged-bucket estimates of the trailing
-    totals are stored too, as ``bucket_window_metrics``.
+    The micro-batch is materialised once; the result tables are then written
+    concurrently (each write is its own Spark job, mostly commit work).  Any
+    failed write fails the micro-batch, which is then replayed.  With
+    ``bucket_estimates`` the merged-bucket estimates of the trailing totals
+    are stored too, as ``bucket_window_metrics``.
     """
     emitted = emitted.persist()
     try:
+        emitted.count()
         records = emitted.where(F.col("kind") == "record")
         by_batch = records.repartition("topic_partition", "batch_id")
-        totals = emitted.where(F.col("kind") == "totals").select(
-            "topic_partition", "batch_id", "total_views", "total_likes", "total_comments"
-        )
-        store.write("sliding_window_metrics", totals)
-        store.write("top_videos_by_likes", rankings.top_videos_by_likes(by_batch))
-        store.write("top_videos_by_views", rankings.top_videos_by_views(by_batch))
-        store.write("top_categories", rankings.top_categories(by_batch))
-        store.write("top_hashtags", rankings.first_hashtags(by_batch))
+        totals = emitted.where(F.col("kind") == "totals")
+        writes = {
+            "sliding_window_metrics": totals.select(
+                "topic_partition", "batch_id", "total_views", "total_likes", "total_comments"),
+            "top_videos_by_likes": rankings.top_videos_by_likes(by_batch),
+            "top_videos_by_views": rankings.top_videos_by_views(by_batch),
+            "top_categories": rankings.top_categories(by_batch),
+            "top_hashtags": rankings.first_hashtags(by_batch),
+        }
         if bucket_estimates:
-            store.write("bucket_window_metrics", emitted.where(F.col("kind") == "totals").select(
+            writes["bucket_window_metrics"] = totals.select(
                 "topic_partition", "batch_id", F.col("bucket_views").alias("total_views"),
-                F.col("bucket_likes").alias("total_likes"), F.col("bucket_comments").alias("total_comments")))
+                F.col("bucket_likes").alias("total_likes"), F.col("bucket_comments").alias("total_comments"))
         bad = emitted.where(F.col("kind") == "bad").select("topic_partition", "msg_offset", "ts", "payload", "reason")
-        store.write_quarantine(bad, epoch)
+        with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
+            jobs = [pool.submit(store.write, name, df) for name, df in writes.items()]
+            jobs.append(pool.submit(store.write_quarantine, bad, epoch))
+            for job in jobs:
+                job.result()
     finally:
         emitted.unpersist()
 
