@@ -31,19 +31,24 @@ def _rows(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_dir):
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(tables):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(sf001, t + '.parquet')}')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables, t + '.parquet')}')")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, sf001, duck, name):
-    df = JOBS[name](spark, sf001)
+def test_job_matches_reference_sql(spark, tables, duck, name):
+    df = JOBS[name](spark, tables)
     got = _rows(tuple(r) for r in df.collect())
     cur = duck.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]
