@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +36,3 @@ def rows_of(df: DataFrame, cols: list[str] | None = None) -> list[tuple]:
     cols = cols or df.columns
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=repr)
 
-
-def close(a: float, b: float, tol: float = 1e-9) -> bool:
-    return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
