@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import explain, noise, similarity
 from trendlens.plans.topic_jobs import batch_records
-from trendlens.session import new_work_dir
+from trendlens.session import checkpoint_root, new_work_dir
 from trendlens.sources.tables import read_table
 
 SEED = 42
@@ -129,6 +129,7 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag occurrences of labelled videos with their latest trend label, checkpointed:
     the fit and every attribution summary read them several times."""
     rows = explain.training_rows(_tfidf(spark, tables_dir), read_table(spark, tables_dir, "video_labels"))
+    checkpoint_root(spark)  # makes sure the checkpoint folder is known to the context
     return rows.select(*OCC, "video_id", "bucket", "weight", "label").checkpoint(eager=True)
 
 
