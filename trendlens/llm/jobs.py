@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm import chat_format, exact_dedup, line_quality, packing, span_dedup, surrogates, token_files
+from trendlens.llm import (
+    chat_format,
+    exact_dedup,
+    license_scan,
+    line_quality,
+    mixing,
+    near_dedup,
+    packing,
+    span_dedup,
+    surrogates,
+    token_files,
+)
 from trendlens.llm.rows import keyed, read_documents, stored
 from trendlens.session import new_work_dir
 
@@ -31,29 +42,58 @@ def personal_data_surrogates(spark: SparkSession, tables_dir: str, key: str = "c
     return surrogates.with_surrogates(read_documents(spark, tables_dir), key).select("doc_id", "text", "n_entities")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """A file of the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Every document's token pieces, placed in as few sequences of 4096 tokens as possible."""
-    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer_file or _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(read_documents(spark, tables_dir), tokenizer or tokenizer_file("word_bpe_49k.json"))
 
 
-def written_tokens(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def written_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write the corpus as token files and sum up, per document, what reading them back gives."""
     path = new_work_dir(spark, "token-files")
-    token_files.write_token_files(read_documents(spark, tables_dir), path, tokenizer_file or _tokenizer("byte_bpe_50k.json"), end_id=0)
+    token_files.write_token_files(read_documents(spark, tables_dir), path, tokenizer or tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def formatted_conversations(conversations: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+def formatted_conversations(conversations: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Format conversations, store the tokens and masks, and summarise what reading them back gives."""
-    tokenizer_file = tokenizer_file or _tokenizer("byte_bpe_50k.json")
-    formatted = stored(chat_format.format_conversations(conversations, tokenizer_file), "conversations")
-    return chat_format.read_conversations(formatted, tokenizer_file)
+    tokenizer = tokenizer or tokenizer_file("byte_bpe_50k.json")
+    formatted = stored(chat_format.format_conversations(conversations, tokenizer), "conversations")
+    return chat_format.read_conversations(formatted, tokenizer)
 
 
 def unrepeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages that an earlier document, or an earlier place in it, already has."""
     return span_dedup.drop_repeated_passages(read_documents(spark, tables_dir)).select("doc_id", "text", "n_removed")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: where licences are named, and the notices its text blocks contain."""
+    return license_scan.license_labels(read_documents(spark, tables_dir))
+
+
+# Token shares of the corpus: plain prose, text of low quality and toxic text.
+DOMAIN_WEIGHTS = {"prose": 0.90, "junk": 0.02, "toxic": 0.08}
+
+
+def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(doc_id, domain) of the labelled documents."""
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "prose")
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its domain probabilities and the rate at which the target mixture uses it."""
+    rates = mixing.mixing_rates(read_documents(spark, tables_dir), labelled_domains(spark, tables_dir), DOMAIN_WEIGHTS)
+    p = [F.get("p", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)]
+    return rates.select("doc_id", "n_tokens", *p, "rate", "copies")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its class of near-duplicate texts and whether it stands for the class."""
+    return near_dedup.near_groups(keyed(read_documents(spark, tables_dir))).drop("at")
