@@ -93,7 +93,7 @@ def pack(pieces: DataFrame, size: int, per_task: int = PIECES_PER_TASK, rounds:
     columns = pieces.columns
 
     def settle(last: bool, round_: int):
-        def run(key, group: pd.DataFrame) -> pd.DataFrame:
+        def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
             lengths = group["length"].tolist()
             packed = best_fit_decreasing(lengths, size)
             before = group["sequence_id"].nunique() if round_ else len(packed) + 1

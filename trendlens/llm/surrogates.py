@@ -151,8 +151,13 @@ def _rendered() -> Column:
     shown, surrogate = F.col("shown"), F.col("surrogate")
     upper = shown.rlike(r"\p{Lu}") & ~shown.rlike(r"\p{Ll}")
     letters = r"[^\p{L}\p{N}]"
-    filled = F.array_join(F.transform(F.split(shown, ""), lambda c, i: F.when(c.rlike(letters), c).otherwise(
-        F.substring(surrogate, i + 1 - F.char_length(F.regexp_replace(F.substring(shown, F.lit(1), i), r"[\p{L}\p{N}]", "")), F.lit(1)))), "")
+
+    def replaced(c: Column, i: Column) -> Column:
+        before = i - F.char_length(F.regexp_replace(F.substring(shown, F.lit(1), i), r"[\p{L}\p{N}]", ""))
+        new = F.substring(surrogate, before + 1, F.lit(1))
+        return F.when(c.rlike(letters), c).when(c.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new)
+
+    filled = F.array_join(F.transform(F.split(shown, ""), replaced), "")
     rest = F.substring(surrogate, F.char_length(F.regexp_replace(shown, letters, "")) + 1, F.lit(1 << 20))
     name = F.col("kind").startswith("given") | (F.col("kind") == "surname")
     text = F.when(F.col("kind") == "ip", surrogate).when(name, F.initcap(surrogate)).otherwise(F.concat(filled, rest))
