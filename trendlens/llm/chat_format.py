@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.llm.tokens import Encoder, in_slices
+from trendlens.llm.tokens import encoder, in_slices
 
 # The template's marks; their ids follow the tokenizer's own in this order.
 MARKS = ("<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "[ROLE]", "[/ROLE]", "[/TURN]")
@@ -52,7 +52,7 @@ def format_conversations(conversations: DataFrame, tokenizer_file: str) -> DataF
     other, so a very long conversation needs no more memory than a short one.
     """
     def assemble(batches):
-        encode = Encoder(tokenizer_file)
+        encode = encoder(tokenizer_file)
         first = encode.tokenizer.get_vocab_size()
         mark = {m: np.array([first + i], "<u4") for i, m in enumerate(MARKS)}
         conversation, n = None, 0

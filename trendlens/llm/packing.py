@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.llm.rows import keyed, stored, texts
-from trendlens.llm.tokens import Encoder, in_slices
+from trendlens.llm.tokens import encoder, in_slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 # Pieces that one task packs at once; a few hundred bytes each.
@@ -68,7 +68,7 @@ def best_fit_decreasing(lengths: list[int], size: int) -> list[list[int]]:
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
     """Each document's token ids with ``end_id``, cut into pieces of ``size`` only where longer."""
     def cut(batches):
-        encode = Encoder(tokenizer_file)
+        encode = encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         for b in in_slices(batches):
             found = [

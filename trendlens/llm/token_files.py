@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.rows import keyed, texts
-from trendlens.llm.tokens import Encoder, in_slices
+from trendlens.llm.tokens import encoder, in_slices
 
 # Byte lengths (1 to 4) of the four values that a control byte describes, lowest bits first.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     each keep their row.  An empty table gives empty files.
     """
     def token_ids(batches):
-        encode = Encoder(tokenizer_file)
+        encode = encoder(tokenizer_file)
         for b in in_slices(batches):
             yield b, [np.append(np.frombuffer(x, "<u4"), np.uint32(end_id)) for x in encode(b.column("text").to_pylist())]
 

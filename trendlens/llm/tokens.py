@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+from types import ModuleType
 
 import numpy as np
 
@@ -10,31 +12,42 @@ import numpy as np
 _WHITE = "\t-\r \x85\xa0  -     　"
 
 
+# A special token that both separates the pieces learned together and cannot come from them.
+_BETWEEN = "<|endoftext|>"
+
+
 class Encoder:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
     Texts are cut where white space follows another character, which is always
-    a word boundary for the tokenizer, and each distinct piece is encoded once
-    per task.  The result equals encoding the text in one go; ``max_pieces``
-    only bounds the memory that remembered pieces take.
+    a word boundary for the tokenizer, and each distinct piece is encoded once.
+    The result equals encoding the text in one go; ``max_pieces`` only bounds
+    the memory that remembered pieces take.
     """
 
-    def __init__(self, tokenizer_file: str, max_pieces: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, max_pieces: int = 1_200_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer, self.joined = (Tokenizer.from_file(tokenizer_file) for _ in range(2))
         self.tokenizer.encode_special_tokens = True
+        self.between = self.joined.token_to_id(_BETWEEN)
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.pieces = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
 
     def _learn(self, new: list[str], batch: int = 2000) -> None:
+        alone = {p for p in new if "<" in p}  # could hold the separator, or a part of it
+        for piece in alone:
+            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        new = [p for p in new if p not in alone]
         for at in range(0, len(new), batch):
             some = new[at:at + batch]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            # word_ids gives the piece that each token comes from.
-            ids, ends = np.array(encoded.ids, "<u4").tobytes(), np.searchsorted(encoded.word_ids, range(len(some) + 1)) * 4
-            self.known.update((piece, ids[a:b]) for piece, a, b in zip(some, ends.tolist(), ends[1:].tolist()))
+            ids = np.array(self.joined.encode(_BETWEEN.join(some), add_special_tokens=False).ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), 4 * len(ids)]
+            ids, start = ids.tobytes(), 0
+            for piece, end in zip(some, ends, strict=True):
+                self.known[piece] = ids[start:end]
+                start = end + 4
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.max_pieces:
@@ -45,6 +58,14 @@ class Encoder:
         return [b"".join(map(get, pieces)) for pieces in cut]
 
 
+def encoder(tokenizer_file: str) -> Encoder:
+    """The encoder of this Python worker for a file; the tasks a worker runs one after another share it."""
+    kept = vars(sys.modules.setdefault("trendlens_worker_encoders", ModuleType("trendlens_worker_encoders")))
+    if tokenizer_file not in kept:
+        kept[tokenizer_file] = Encoder(tokenizer_file)
+    return kept[tokenizer_file]
+
+
 def in_slices(batches, rows: int = 256):
     """Arrow batches cut so small that one slice of texts and its tokens fit in memory with ease."""
     for batch in batches:
