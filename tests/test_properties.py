@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import regex
 from hypothesis import HealthCheck, given, settings
@@ -12,7 +13,7 @@ from tests.helpers import message, topic
 from trendlens.functions.counts import parse_count
 from trendlens.functions.hashtags import extract_hashtags
 from trendlens.operators import windows
-from trendlens.operators.windows import BucketWindow
+from trendlens.operators.windows import MergedBuckets
 from trendlens.sources.topic import decode_messages
 
 SPARK_SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -56,7 +57,7 @@ def test_count_parsing_matches_the_rule(spark, texts):
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 5000)), max_size=60))
 def test_bucket_estimate_bounded_by_exact_for_ordered_clocks(values):
-    w = BucketWindow(3600)
+    w = MergedBuckets(3600)
     clock = 0
     trace = []
     for v, step in values:
@@ -85,3 +86,30 @@ def test_sliding_totals_match_brute_force_on_late_data(spark, rows):
             rows[o][0] for o, (_, _, s, p) in enumerate(msgs[: last + 1]) if p != "ping" and now - 3600 < s <= now
         )
     assert got == want
+
+
+@settings(max_examples=300)
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2, 3, 4, 8, 2**53 + 1]), st.integers(0, 60)), max_size=60))
+def test_merged_buckets_equal_a_walk_through_the_whole_list(values):
+    """Every value again expires, then pairs equal neighbours by a regular expression over the whole list."""
+    state, plain = MergedBuckets(20), []
+    for value, second in values:
+        state.add(value, second)
+        plain = [(v, s) for v, s in [*plain, (value, second)] if s > second - 20]
+        text = "".join(f"{v}@{s};" for v, s in plain)
+        text = re.sub(r"\b(\d+)@(\d+);\1@\d+;", lambda m: f"{2 * int(m[1])}@{m[2]};", text)
+        plain = [tuple(map(int, x.split("@"))) for x in text.split(";") if x]
+        assert state.buckets == plain
+        assert state.estimate() == (sum(v for v, _ in plain[:-1]) + plain[-1][0] // 2)
+        state = MergedBuckets(20, state.buckets)
+
+
+def test_merged_buckets_take_time_in_proportion():
+    def took(n):
+        state, start = MergedBuckets(3600), time.process_time()
+        for i in range(n):
+            state.add(i % 7 + 3 * i, i * 3600 // n)
+        return time.process_time() - start
+
+    # Eight times the values: a walk per value would take 64 times as long.
+    assert took(128_000) < 32 * took(16_000)

@@ -11,7 +11,7 @@ import pytest
 
 from tests.helpers import message, rows_of, topic
 from trendlens.operators import batches, hashtags, rankings, windows
-from trendlens.operators.windows import BucketWindow
+from trendlens.operators.windows import MergedBuckets
 from trendlens.plans import topic_jobs
 from trendlens.sources.topic import decode_messages, undecodable_messages
 
@@ -144,7 +144,7 @@ TRACES = [
 
 @pytest.mark.parametrize("trace,estimate,exact", TRACES)
 def test_bucket_window_traces(trace, estimate, exact):
-    w = BucketWindow(3600)
+    w = MergedBuckets(3600)
     for v, s in trace:
         w.add(v, s)
     assert w.estimate() == estimate
@@ -215,3 +215,14 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     again = rows_of(windows.sliding_totals(decode_messages(msgs), msgs))
     assert base == again
     assert not any(isinstance(x, float) and math.isnan(x) for r in base for x in r)
+
+
+def test_totals_of_windows_longer_than_an_hour(spark):
+    df = topic(spark, [(0, i, 280 * i, message(f"v{i}", views=1)) for i in range(25)])
+    (row,) = windows.sliding_totals(decode_messages(df), df, seconds=7200).collect()
+    assert row.total_views == 25
+
+
+def test_counts_as_text_are_digits_only(spark):
+    df = topic(spark, [(0, i, 0, message("v", views=v)) for i, v in enumerate(["641", "641\n", " 641", "6a"])])
+    assert [r.views for r in decode_messages(df).orderBy("msg_offset").collect()] == [641, None, None, None]

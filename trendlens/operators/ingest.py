@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from trendlens.functions.counts import count_is_malformed, parse_count
 from trendlens.functions.hashtags import extract_hashtags
 from trendlens.functions.timestamps import parse_iso_utc
-from trendlens.operators.joins import broadcast_if_small
 
 def rejection_reason(responses: DataFrame) -> DataFrame:
     """Add ``reason``: null for a usable response, else the first failing check.
@@ -122,13 +121,13 @@ def with_category_names(responses: DataFrame, categories: DataFrame, region: str
     """Add ``category``: the region's name for the exact id, 'Unknown' when the id
     is null or unlisted, null when the listed title is null.
 
-    The category list is a small dimension (one API list per region): it is
-    broadcast, after a size check, so the responses are not shuffled.
+    The category list is a small dimension (one API list per region), which
+    Spark broadcasts while it is below its threshold.
     """
     names = categories.where(F.col("region") == region).select(
         "category_id", F.col("category").alias("_name"), F.lit(True).alias("_listed")
     )
-    joined = responses.join(broadcast_if_small(names), "category_id", "left")
+    joined = responses.join(names, "category_id", "left")
     return joined.withColumn(
         "category", F.when(F.col("_listed"), F.col("_name")).otherwise(F.lit("Unknown"))
     ).drop("_name", "_listed")

@@ -12,7 +12,7 @@ would pair every batch with two hours of records; instead:
 * Seconds are split into hours ``H = s div 3600`` and a position
   ``x = s mod 3600`` inside the hour.  The window is ``x <= now_x`` in the
   batch's hour plus ``x > now_x`` in the hour before.
-* Positions are covered by dyadic intervals (13 levels, widths 1 to 4096).
+* Positions are covered by dyadic intervals (for an hour 13 levels, widths 1 to 4096).
   Every record is added to the one interval per level that holds it, and
   every range ``[0, p)`` is a union of at most 12 intervals, so each batch
   asks at most 25 signed questions "sum of interval I over offsets <= L".
@@ -27,15 +27,16 @@ Bucket estimate (``bucket_sliding_totals``)
 -------------------------------------------
 The merged-bucket rule is order-dependent and cannot be split within a
 partition, so it runs as one sequential pass per (partition, metric) over
-rows sorted by offset, streaming through ``mapInPandas`` batches with only
-the buckets of the last hour in memory.
+rows sorted by offset, streaming through Arrow batches with only the
+buckets of the last hour in memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from heapq import heappop, heappush
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,11 @@ from trendlens.operators.batches import BATCH_SIZE, batch_ends, batch_of
 
 METRICS = ("views", "likes", "comments")
 HOUR = 3600
-LEVELS = 13  # 2**12 = 4096 >= 3600 positions in an hour
+
+
+def _levels(seconds: int) -> int:
+    """Interval widths 1, 2, 4, ... up to one that covers a whole window."""
+    return (seconds - 1).bit_length() + 1
 
 
 def _cells(records: DataFrame, by: Sequence[str], size: int, seconds: int) -> DataFrame:
@@ -58,7 +63,7 @@ def _cells(records: DataFrame, by: Sequence[str], size: int, seconds: int) -> Da
         F.lit(1).cast("bigint").alias("n"),
     )
     per_level = base.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))).alias("level")
+        "*", F.explode(F.sequence(F.lit(0), F.lit(_levels(seconds) - 1))).alias("level")
     ).withColumn("idx", F.expr("shiftright(x, level)"))
     keys = ["topic_partition", *by, "hour", "level", "idx", "batch_id"]
     return per_level.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in (*METRICS, "n")])
@@ -69,7 +74,7 @@ def _questions(ends: DataFrame, seconds: int) -> DataFrame:
     now_hour = F.floor(F.col("now") / F.lit(seconds))
     p = F.pmod(F.col("now"), F.lit(seconds)) + F.lit(1)  # prefix [0, p) of the batch's hour
     q = ends.select("*", now_hour.alias("now_hour"), p.alias("p"),
-                    F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 2))).alias("level"))
+                    F.explode(F.sequence(F.lit(0), F.lit(_levels(seconds) - 2))).alias("level"))
     bit_set = F.expr("shiftright(p, level) & 1") == F.lit(1)
     prefix = q.where(bit_set).select(
         "*", (F.expr("shiftright(p, level)") - F.lit(1)).alias("idx")
@@ -79,7 +84,7 @@ def _questions(ends: DataFrame, seconds: int) -> DataFrame:
     hour_before = prefix.select("*", (F.col("now_hour") - F.lit(1)).alias("hour"), F.lit(-1).alias("sign"))
     whole = ends.select(
         "*", (F.floor(F.col("now") / F.lit(seconds)) - F.lit(1)).alias("hour"),
-        F.lit(LEVELS - 1).alias("level"), F.lit(0).cast("bigint").alias("idx"), F.lit(1).alias("sign"),
+        F.lit(_levels(seconds) - 1).alias("level"), F.lit(0).cast("bigint").alias("idx"), F.lit(1).alias("sign"),
     )
     cols = [c for c in ends.columns] + ["hour", "level", "idx", "sign"]
     return this_hour.select(*cols).unionByName(hour_before.select(*cols)).unionByName(whole.select(*cols))
@@ -151,62 +156,105 @@ def category_sliding_totals(records: DataFrame, messages: DataFrame, seconds: in
     )
 
 
-class BucketWindow:
-    """The merged-bucket estimate of a trailing sum, one value at a time.
+class MergedBuckets:
+    """The merged-bucket estimate of a trailing sum, touching only buckets that change.
 
-    State is a list of (sum, second) buckets, oldest first.  Adding a value
-    appends it, drops buckets stamped at or before ``second - window``, then
-    makes one pass from the oldest bucket merging each adjacent pair of equal
-    sums into one of twice the sum with the older stamp.  The estimate is the
-    sum of all buckets but the newest plus half the newest, rounded down.
-    """
+    Buckets stand in a chain in order of arrival.  A value adds one at the end;
+    buckets outside the window leave it, found through a heap of their seconds.
+    Then neighbours with equal sums merge pairwise, starting from the oldest: the
+    earlier one takes both sums and keeps its second.  A sum made by a merge
+    meets its own neighbours only when the next value arrives.
 
-    __slots__ = ("window", "buckets")
+    Neighbours become equal only where the chain has just changed, so ``equal``
+    remembers those places and no value costs a walk through the chain.
+    """
 
-    def __init__(self, window: int = HOUR) -> None:
+    def __init__(self, window: int = HOUR, buckets: Iterable[tuple[int, int]] = ()) -> None:
         self.window = window
-        self.buckets: list[tuple[int, int]] = []
+        self.total = 0
+        self.arrivals = 0
+        self.sums: dict[int, int] = {}
+        self.seconds: dict[int, int] = {}
+        self.after: dict[int | None, int | None] = {None: None}
+        self.before: dict[int | None, int | None] = {None: None}
+        self.by_second: list[tuple[int, int]] = []
+        self.equal: set[int] = set()
+        for value, second in buckets:
+            self._append(value, second)
+
+    @property
+    def buckets(self) -> list[tuple[int, int]]:
+        """(sum, second) of every bucket, oldest first; enough to go on from later."""
+        return [(self.sums[b], self.seconds[b]) for b in sorted(self.sums)]
+
+    def _join(self, left: int | None, right: int | None) -> None:
+        self.after[left], self.before[right] = right, left
+        if left is not None and right is not None and self.sums[left] == self.sums[right]:
+            self.equal.add(left)
+
+    def _append(self, value: int, second: int) -> None:
+        new, self.arrivals = self.arrivals, self.arrivals + 1
+        self.sums[new], self.seconds[new] = value, second
+        self.total += value
+        heappush(self.by_second, (second, new))
+        self._join(self.before[None], new)
+        self._join(new, None)
+
+    def _remove(self, bucket: int) -> int:
+        self.equal.discard(bucket)
+        del self.seconds[bucket]
+        left, right = self.before.pop(bucket), self.after.pop(bucket)
+        value = self.sums.pop(bucket)
+        if left is not None:
+            self.equal.discard(left)
+        self._join(left, right)
+        return value
 
     def add(self, value: int, second: int) -> None:
-        self.buckets.append((value, second))
-        edge = second - self.window
-        kept = [b for b in self.buckets if b[1] > edge]
-        merged: list[tuple[int, int]] = []
-        i, n = 0, len(kept)
-        while i < n:
-            if i + 1 < n and kept[i][0] == kept[i + 1][0]:
-                merged.append((kept[i][0] * 2, kept[i][1]))
-                i += 2
-            else:
-                merged.append(kept[i])
-                i += 1
-        self.buckets = merged
+        self._append(value, second)
+        while self.by_second and self.by_second[0][0] <= second - self.window:
+            _, old = heappop(self.by_second)
+            if old in self.sums:  # else it has merged into an earlier one
+                self.total -= self._remove(old)
+        pairs, self.equal = [(b, self.after[b]) for b in sorted(self.equal)], set()
+        taken, merged = None, []
+        for left, right in pairs:
+            if left != taken:
+                taken = right
+                merged.append((left, right))
+        for left, right in merged:
+            self.sums[left] += self._remove(right)
+        for left, _ in merged:
+            # Removing the partner compared sums that were still changing.
+            for one in (self.before[left], left):
+                self.equal.discard(one)
+                self._join(one, self.after[one])
 
     def estimate(self) -> int:
-        if not self.buckets:
-            return 0
-        return sum(v for v, _ in self.buckets[:-1]) + self.buckets[-1][0] // 2
+        """All buckets, the newest one by half (rounded down)."""
+        newest = self.sums.get(self.before[None], 0)
+        return self.total - newest + newest // 2
 
 
 def _bucket_pass(window: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict[tuple[int, str], BucketWindow] = {}
-        for pdf in batches:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, state = None, None
+        for batch in batches:
             out = []
-            for part, metric, kind, batch, second, value in zip(
-                pdf["topic_partition"], pdf["metric"], pdf["kind"], pdf["batch_id"], pdf["second"], pdf["value"]
+            for part, metric, kind, number, second, value in zip(
+                *(batch.column(c).to_pylist() for c in ("topic_partition", "metric", "kind", "batch_id", "second", "value"))
             ):
-                key = (int(part), metric)
-                w = state.get(key)
-                if w is None:
-                    w = state[key] = BucketWindow(window)
-                if kind == 0:
-                    if not pd.isna(value):
-                        w.add(int(value), int(second))
-                else:
-                    out.append((int(part), metric, int(batch), w.estimate()))
-            if out:
-                yield pd.DataFrame(out, columns=["topic_partition", "metric", "batch_id", "estimate"])
+                if (part, metric) != key:
+                    key, state = (part, metric), MergedBuckets(window)
+                if kind == 1:
+                    out.append((part, metric, number, state.estimate()))
+                elif value is not None:
+                    state.add(value, second)
+            columns = zip(*out) if out else ([],) * 4
+            types = (pa.int32(), pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types)], ["topic_partition", "metric", "batch_id", "estimate"]
+            )
     return run
 
 
@@ -238,7 +286,7 @@ def bucket_sliding_totals(records: DataFrame, messages: DataFrame, seconds: int
         .repartition("topic_partition", "metric")
         .sortWithinPartitions("topic_partition", "metric", "msg_offset", "kind")
     )
-    est = ordered.mapInPandas(
+    est = ordered.mapInArrow(
         _bucket_pass(seconds), "topic_partition int, metric string, batch_id bigint, estimate bigint"
     )
     return est.groupBy("topic_partition", "batch_id").agg(

@@ -70,7 +70,7 @@ def _count(name: str) -> Column:
     as_text = F.variant_get(_f(name), "$", "string")
     return (
         F.when(_t(name) == "BIGINT", F.variant_get(_f(name), "$", "bigint"))
-        .when((_t(name) == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
+        .when((_t(name) == "STRING") & as_text.rlike(r"\A[0-9]+\z"), as_text.try_cast("bigint"))
     )
 
 

@@ -29,7 +29,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import types as T
 
-from trendlens.operators.windows import BucketWindow
+from trendlens.operators.windows import MergedBuckets
 
 BATCH_SIZE = 25
 WINDOW = 3600
@@ -103,14 +103,13 @@ def make_step(size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATE
 
     def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         part = int(key[0])
-        estimators = [BucketWindow(window) for _ in range(3)]
+        estimators = [MergedBuckets(window) for _ in range(3)]
         if state.exists:
             next_offset, max_now, seconds, sums, current, waiting, buckets = state.get
             per_second = {int(s): list(v) for s, v in zip(seconds, sums)}
             current = json.loads(current)
             waiting = json.loads(waiting)
-            for est, saved in zip(estimators, json.loads(buckets)):
-                est.buckets = [tuple(b) for b in saved]
+            estimators = [MergedBuckets(window, saved) for saved in json.loads(buckets)]
         else:
             next_offset, max_now, per_second, current, waiting = 0, None, {}, [], []
         arrived = {m["msg_offset"]: m for m in waiting}
