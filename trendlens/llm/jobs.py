@@ -76,14 +76,14 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return license_scan.license_labels(read_documents(spark, tables_dir))
 
 
-# Token shares of the corpus: plain prose, text of low quality and toxic text.
-DOMAIN_WEIGHTS = {"prose": 0.90, "junk": 0.02, "toxic": 0.08}
+# Token shares of the corpus: clean prose and toxic text.
+DOMAIN_WEIGHTS = {"prose": 0.92, "toxic": 0.08}
 
 
 def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(doc_id, domain) of the labelled documents."""
+    """(doc_id, domain) of the labelled documents; those of low quality belong to no domain."""
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
-    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").when(F.col("quality") == 1, "prose")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "prose")
     return labels.select("doc_id", domain.alias("domain"))
 
 
