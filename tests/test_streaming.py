@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from trendlens.operators import rankings, serve
+from trendlens.operators.batches import in_complete_batches
 from trendlens.operators.snapshots import SnapshotTable, latest_video_snapshots
+from trendlens.operators.windows import bucket_sliding_totals, sliding_totals
 from trendlens.plans import topic_jobs
 from trendlens.sources.results import ResultStore
 from trendlens.sources.tables import read_table
 from trendlens.sources.topic import decode_messages
 from trendlens.streaming import event_time
-from trendlens.streaming.trend_stream import run_trend_stream, start_trend_stream
+from trendlens.streaming.trend_stream import logged_topic, run_trend_stream, start_trend_stream
 
 RESULT_FORMS = {
     "top_videos_by_likes": topic_jobs.top_videos_by_likes,
@@ -68,10 +70,9 @@ def _same_as_batch(spark, store, tables):
 
 
 def test_stream_equals_batch_over_many_micro_batches(spark, odd, landed, scratch):
-    store = run_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1,
-                             bucket_estimates=True)
+    store = run_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
     _same_as_batch(spark, store, odd)
-    assert rows_of(store.read("bucket_window_metrics")) == rows_of(topic_jobs.bucket_sliding_totals(spark, odd))
+    assert rows_of(bucket_sliding_totals(*logged_topic(store))) == rows_of(topic_jobs.bucket_sliding_totals(spark, odd))
     quarantined = {(r.topic_partition, r.msg_offset) for r in store.read_quarantine().collect()}
     assert len(quarantined) == topic_jobs.undecodable_messages(spark, odd).count()
 
@@ -81,12 +82,12 @@ class _Stop(RuntimeError):
 
 
 def test_restart_after_failed_write_gives_one_run(spark, odd, landed, scratch):
-    def fail_third(epoch):
-        if epoch == 2:
+    def fail_third(epoch, table):
+        if epoch == 2 and table == "top_categories":  # the other results of the micro-batch are stored
             raise _Stop("injected failure while storing")
 
     q = start_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1,
-                           on_batch=fail_third)
+                           before_write=fail_third)
     with pytest.raises(Exception):
         q.awaitTermination()
     q = start_trend_stream(spark, landed, f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
@@ -94,6 +95,31 @@ def test_restart_after_failed_write_gives_one_run(spark, odd, landed, scratch):
     _same_as_batch(spark, ResultStore(spark, f"{scratch}/store"), odd)
 
 
+def test_any_offsets_clock_order_and_size_of_counts(spark, scratch):
+    """Made-up topic: starts at offset 1000, has gaps, a clock that falls back four hours, counts
+    above 2**53, and files that land out of order."""
+    rows = []
+    for part, first in ((0, 1000), (1, 0), (2, 7)):
+        for i in range(130):
+            at = 1_772_400_000 + 40 * i - (14_400 if 60 <= i < 95 else 0)
+            payload = f'{{"video_id":"v{i % 9}","category":"c{i % 4}","views":{2**53 + 1 + i},"likes":{i % 7},"hashtags":["t{i}"]}}'
+            rows.append((part, first + i, at, None if i % 11 == 5 else payload))
+    rows = [r for r in rows if r[1] not in (1049, 1060, 74)]
+    topic = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, at bigint, payload string").select(
+        "topic_partition", "msg_offset", F.timestamp_seconds("at").alias("sent_at"), "payload")
+    place = F.pmod(F.col("msg_offset"), F.lit(1000))
+    for lo, hi in ((0, 33), (70, 110), (33, 70), (110, 1000)):
+        topic.where((place >= lo) & (place < hi)).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    store = run_trend_stream(spark, f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
+    records = decode_messages(topic)
+    assert rows_of(store.read("sliding_window_metrics")) == rows_of(sliding_totals(records, topic))
+    batched = in_complete_batches(records, topic)
+    for name, ranked in {"top_videos_by_views": rankings.top_videos_by_views, "top_categories": rankings.top_categories,
+                         "top_hashtags": rankings.first_hashtags}.items():
+        stored = store.read(name)
+        assert rows_of(stored) == rows_of(ranked(batched).select(*stored.columns)), name
+
+
 def test_replaying_a_batch_changes_nothing(spark, odd, scratch):
     store = ResultStore(spark, f"{scratch}/store")
     rec = topic_jobs.batch_records(spark, odd)

@@ -38,7 +38,9 @@ def consumer_store(spark: SparkSession, tables_dir: str, reuse: bool = True) ->
     path = table_path(tables_dir, "topic_messages")
     key = (path, _topic_version(spark, path))
     if reuse and key in _stores:
-        return ResultStore(spark, _stores[key])
+        store = ResultStore(spark, _stores[key])
+        if store.exists("progress"):  # a store whose folder is gone is built again
+            return store
     work = new_work_dir(spark, "trend-stream")
     store = run_consumer(spark, path, f"{work}/store", f"{work}/checkpoint")
     _stores[key] = store.root

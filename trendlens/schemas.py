@@ -154,6 +154,3 @@ RESULT_SCHEMAS = {
 }
 
 RESULT_NAMES = list(RESULT_SCHEMAS)
-
-# Optional extra result of the consumer job: the merged-bucket estimates.
-RESULT_SCHEMAS["bucket_window_metrics"] = RESULT_SCHEMAS["sliding_window_metrics"]

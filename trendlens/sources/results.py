@@ -37,7 +37,8 @@ class ResultStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
-    def _exists(self, name: str) -> bool:
+    def exists(self, name: str) -> bool:
+        """Whether anything was ever stored under a name."""
         jvm = self.spark.sparkContext._jvm
         jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -46,16 +47,11 @@ class ResultStore:
     def read(self, name: str, schema=None) -> DataFrame:
         """A stored result with its declared schema; empty when nothing was stored."""
         schema = schema or RESULT_SCHEMAS[name]
-        if not self._exists(name):
+        if not self.exists(name):
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path(name))
         names = schema.fieldNames() if hasattr(schema, "fieldNames") else [f.split()[0] for f in schema.split(",")]
         return df.select(*names)
 
-    def write_quarantine(self, df: DataFrame, epoch: int) -> None:
-        from pyspark.sql import functions as F
-
-        self.write("quarantine", df.withColumn("epoch", F.lit(epoch).cast("bigint")), partition_by=("epoch",))
-
     def read_quarantine(self) -> DataFrame:
         return self.read("quarantine", QUARANTINE_SCHEMA)

@@ -1,108 +1,158 @@
 """The consumer job as a Structured Streaming query.
 
-topic (declared schema) -> decode -> per-partition batcher state (count
-batches of 25 and exact trailing totals) -> ``foreachBatch`` sink that
-computes and stores the five per-batch results and the quarantine.
-
-Exactly-once: source offsets and batcher state are checkpointed; a
-micro-batch that fails (a failed write included) is not committed and is
-replayed with the same input and state, and every stored result is written
-with dynamic partition overwrite, so a replay replaces what a failed
-attempt left behind instead of adding to it.
+Every micro-batch is decoded once and added to a log in the result store.
+The batches of 25 that it completes are then computed from that log with the
+same operators that work on the whole topic, and stored:
+
+* ``messages`` holds the decoded messages in folders by offset, so a batch that
+  began in an earlier micro-batch is read back whole;
+* ``counters`` holds the records' counters in folders by hour, so trailing
+  totals read the two hours that a window can touch, however old they are;
+* ``progress`` has one row per topic partition with the last offset seen.
+
+Messages may arrive in any order and offsets may start anywhere or have gaps.
+When a message comes late, the batches from its own one on are computed again
+and replace what was stored, so the stored tables always equal the operators'
+results over all messages so far.
+
+A micro-batch that fails (a failed write included) is not committed and is
+replayed with the same input.  Everything it writes lies in folders of its
+micro-batch or of its batches, which the replay replaces.  A store belongs to
+one checkpoint: start both anew or keep both.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from trendlens.operators import rankings
+from trendlens.operators.batches import BATCH_SIZE, batch_ends, batch_of, with_batch_id
+from trendlens.operators.windows import HOUR, METRICS, sliding_totals
 from trendlens.sources.results import ResultStore
 from trendlens.sources.tables import stream_location
 from trendlens.sources.topic import parse_payload, read_topic_stream, record_fields
-from trendlens.streaming.batcher import (
-    BATCH_SIZE, INPUT_COLUMNS, LATENESS, OUTPUT_SCHEMA, STATE_SCHEMA, WINDOW, make_step,
-)
 
-BATCHER_FIELDS = ["video_id", "title", "category", "likes", "views", "comments", "hashtags"]
+RECORD_FIELDS = ["video_id", "title", "category", "likes", "views", "comments", "hashtags"]
+# Batches per folder of the message log.
+BLOCK = 10_000
+
+MESSAGES = (
+    "topic_partition int, msg_offset bigint, sent_at timestamp, reason string, payload string, video_id string, "
+    "title string, category string, likes bigint, views bigint, comments bigint, hashtags array<string>, "
+    "epoch bigint, block bigint"
+)
+COUNTERS = (
+    "topic_partition int, msg_offset bigint, ts timestamp, views bigint, likes bigint, comments bigint, "
+    "epoch bigint, hour bigint"
+)
+PROGRESS = "topic_partition int, first_batch bigint, last_offset bigint, epoch bigint"
 
 
-def batcher_input(messages: DataFrame) -> DataFrame:
-    """Every message with its second, its quarantine reason and, when it
-    decodes, the record fields the per-batch results use."""
-    parsed = parse_payload(messages)
+def decoded(messages: DataFrame) -> DataFrame:
+    """Every message with the record fields the results use, or its payload and the reason it has none."""
     fields = record_fields()
     ok = F.col("reason").isNull()
-    return parsed.select(
-        "topic_partition", "msg_offset", F.unix_seconds("sent_at").alias("second"), "reason", "payload",
-        F.col("sent_at").alias("ts"),
-        *[F.when(ok, fields[name]).alias(name) for name in BATCHER_FIELDS],
-    ).select(*INPUT_COLUMNS)
-
-
-def batch_messages(messages: DataFrame, size: int = BATCH_SIZE, window: int = WINDOW,
-                   lateness: int = LATENESS) -> DataFrame:
-    """The batcher over a streaming frame of topic messages, keyed by partition.
-
-    Emits ``kind = 'record'`` rows (records of a completed batch),
-    ``'totals'`` (its trailing totals) and ``'bad'`` (undecodable messages).
-    """
-    return batcher_input(messages).groupBy("topic_partition").applyInPandasWithState(
-        make_step(size, window, lateness), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    return parse_payload(messages).select(
+        "topic_partition", "msg_offset", "sent_at", "reason", F.when(~ok, F.col("payload")).alias("payload"),
+        *[F.when(ok, fields[name]).alias(name) for name in RECORD_FIELDS],
     )
 
 
-def store_batches(store: ResultStore, emitted: DataFrame, epoch: int, bucket_estimates: bool = False) -> None:
-    """Compute and store the five results of the batches completed in one micro-batch.
-
-    The micro-batch is materialised once; the result tables are then written
-    concurrently (each write is its own Spark job, mostly commit work).  Any
-    failed write fails the micro-batch, which is then replayed.  With
-    ``bucket_estimates`` the merged-bucket estimates of the trailing totals
-    are stored too, as ``bucket_window_metrics``.
+def log_messages(store: ResultStore, messages: DataFrame, epoch: int, size: int, seconds: int) -> None:
+    """Add one micro-batch to the log: its messages, its counters and how far each partition has come."""
+    number = F.lit(epoch).cast("bigint").alias("epoch")
+    block = batch_of("msg_offset", size * BLOCK).alias("block")
+    store.write("messages", decoded(messages).select("*", number, block), ("epoch", "block"))
+    new = store.read("messages", MESSAGES).where(F.col("epoch") == epoch)
+    counters = new.where(F.col("reason").isNull()).select(
+        "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), *METRICS, "epoch",
+        F.floor(F.unix_seconds("sent_at") / F.lit(seconds)).alias("hour"))
+    store.write("counters", counters.repartition("hour"), ("epoch", "hour"))
+
+    before = store.read("progress", PROGRESS).where(F.col("epoch") == epoch - 1).select(
+        "topic_partition", F.col("last_offset").alias("known"))
+    seen = new.groupBy("topic_partition").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    progress = before.join(seen, "topic_partition", "full_outer").select(
+        "topic_partition",
+        F.least(batch_of("first", size), batch_of(F.col("known") + 1, size)).alias("first_batch"),
+        F.greatest("known", "last").alias("last_offset"), number)
+    store.write("progress", progress.coalesce(1), ("epoch",))
+
+
+def changed_batches(store: ResultStore, epoch: int, size: int) -> DataFrame:
+    """Logged messages, with ``batch_id``, of the complete batches whose results a micro-batch makes or changes."""
+    spans = store.read("progress", PROGRESS).where(F.col("epoch") == epoch).select(
+        "topic_partition", "first_batch", (batch_of(F.col("last_offset") + 1, size) - 1).alias("last_batch"),
+    ).where("first_batch <= last_batch")
+    blocks = F.sequence(batch_of("first_batch", BLOCK), batch_of("last_batch", BLOCK))
+    log = with_batch_id(store.read("messages", MESSAGES), size)
+    return log.join(spans.withColumn("block", F.explode(blocks)), ["topic_partition", "block"]).where(
+        F.col("batch_id").between(F.col("first_batch"), F.col("last_batch"))).drop("first_batch", "last_batch")
+
+
+def trailing_totals(store: ResultStore, messages: DataFrame, size: int, seconds: int) -> DataFrame:
+    """Exact trailing totals of the batches in ``messages``, from the logged counters of their hours."""
+    hour = F.floor(F.col("now") / F.lit(seconds))
+    # One row per hour on the clock, so this side stays small.
+    hours = batch_ends(messages, size).select(F.explode(F.array(hour, hour - 1)).alias("hour")).distinct()
+    counters = store.read("counters", COUNTERS).join(F.broadcast(hours), "hour", "left_semi")
+    return sliding_totals(counters, messages, seconds, size)
+
+
+def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int = BATCH_SIZE, seconds: int = HOUR,
+                  before_write: Callable[[int, str], None] | None = None) -> None:
+    """Log one micro-batch of topic messages and store the results of the batches it completes or changes.
+
+    The result tables are written at the same time.  Any failed write fails
+    the micro-batch, which is then replayed.
     """
-    emitted = emitted.persist()
+    log_messages(store, messages, epoch, size, seconds)
+    changed = changed_batches(store, epoch, size).repartition("topic_partition", "batch_id").persist()
     try:
-        emitted.count()
-        records = emitted.where(F.col("kind") == "record")
-        by_batch = records.repartition("topic_partition", "batch_id")
-        totals = emitted.where(F.col("kind") == "totals")
-        writes = {
-            "sliding_window_metrics": totals.select(
-                "topic_partition", "batch_id", "total_views", "total_likes", "total_comments"),
-            "top_videos_by_likes": rankings.top_videos_by_likes(by_batch),
-            "top_videos_by_views": rankings.top_videos_by_views(by_batch),
-            "top_categories": rankings.top_categories(by_batch),
-            "top_hashtags": rankings.first_hashtags(by_batch),
+        changed.count()
+        records = changed.where(F.col("reason").isNull())
+        bad = store.read("messages", MESSAGES).where((F.col("epoch") == epoch) & F.col("reason").isNotNull())
+        results = {
+            "sliding_window_metrics": trailing_totals(store, changed, size, seconds),
+            "top_videos_by_likes": rankings.top_videos_by_likes(records),
+            "top_videos_by_views": rankings.top_videos_by_views(records),
+            "top_categories": rankings.top_categories(records),
+            "top_hashtags": rankings.first_hashtags(records),
+            "quarantine": bad.select(
+                "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), "payload", "reason", "epoch"),
         }
-        if bucket_estimates:
-            writes["bucket_window_metrics"] = totals.select(
-                "topic_partition", "batch_id", F.col("bucket_views").alias("total_views"),
-                F.col("bucket_likes").alias("total_likes"), F.col("bucket_comments").alias("total_comments"))
-        bad = emitted.where(F.col("kind") == "bad").select("topic_partition", "msg_offset", "ts", "payload", "reason")
-        with ThreadPoolExecutor(max_workers=len(writes) + 1) as pool:
-            jobs = [pool.submit(store.write, name, df) for name, df in writes.items()]
-            jobs.append(pool.submit(store.write_quarantine, bad, epoch))
-            for job in jobs:
-                job.result()
+
+        def write(name: str) -> None:
+            if before_write is not None:
+                before_write(epoch, name)
+            store.write(name, results[name], ("epoch",) if name == "quarantine" else rankings.BATCH_SCOPE)
+
+        with ThreadPoolExecutor(max_workers=len(results)) as pool:
+            list(pool.map(write, results))
     finally:
-        emitted.unpersist()
+        changed.unpersist()
+
+
+def logged_topic(store: ResultStore) -> tuple[DataFrame, DataFrame]:
+    """(records, messages) that the stream has logged so far, for operators that work on the whole topic."""
+    return store.read("counters", COUNTERS), store.read("messages", MESSAGES)
 
 
 def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                        fmt: str = "parquet", options: dict[str, str] | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       size: int = BATCH_SIZE, window: int = WINDOW, lateness: int = LATENESS,
-                       on_batch=None, bucket_estimates: bool = False) -> StreamingQuery:
+                       size: int = BATCH_SIZE, window: int = HOUR,
+                       before_write: Callable[[int, str], None] | None = None) -> StreamingQuery:
     """Start the consumer job; returns the running query.
 
     ``source`` is a folder of landed topic files (``fmt='parquet'``) or, with
-    ``fmt='kafka'``, ignored in favour of ``options``.  ``on_batch`` is
-    called as ``on_batch(epoch)`` before a micro-batch is stored.
+    ``fmt='kafka'``, ignored in favour of ``options``.  ``before_write`` is
+    called as ``before_write(epoch, table)`` before each result is stored.
     """
     opts = dict(options or {})
     if fmt != "kafka":
@@ -110,16 +160,13 @@ def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkp
         opts = located | opts
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    messages = read_topic_stream(spark, source, fmt, opts)
-    emitted = batch_messages(messages, size, window, lateness)
     store = ResultStore(spark, store_root)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        if on_batch is not None:
-            on_batch(epoch)
-        store_batches(store, df, epoch, bucket_estimates)
+        store_batches(store, df, epoch, size, window, before_write)
 
-    writer = emitted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    messages = read_topic_stream(spark, source, fmt, opts)
+    writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
