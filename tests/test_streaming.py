@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import message, rows_of, topic
 from trendlens.operators import rankings, serve
 from trendlens.operators.batches import in_complete_batches
 from trendlens.operators.snapshots import SnapshotTable, latest_video_snapshots
@@ -105,15 +105,15 @@ def test_any_offsets_clock_order_and_size_of_counts(spark, scratch):
             payload = f'{{"video_id":"v{i % 9}","category":"c{i % 4}","views":{2**53 + 1 + i},"likes":{i % 7},"hashtags":["t{i}"]}}'
             rows.append((part, first + i, at, None if i % 11 == 5 else payload))
     rows = [r for r in rows if r[1] not in (1049, 1060, 74)]
-    topic = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, at bigint, payload string").select(
+    messages = spark.createDataFrame(rows, "topic_partition int, msg_offset bigint, at bigint, payload string").select(
         "topic_partition", "msg_offset", F.timestamp_seconds("at").alias("sent_at"), "payload")
     place = F.pmod(F.col("msg_offset"), F.lit(1000))
     for lo, hi in ((0, 33), (70, 110), (33, 70), (110, 1000)):
-        topic.where((place >= lo) & (place < hi)).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+        messages.where((place >= lo) & (place < hi)).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
     store = run_trend_stream(spark, f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1)
-    records = decode_messages(topic)
-    assert rows_of(store.read("sliding_window_metrics")) == rows_of(sliding_totals(records, topic))
-    batched = in_complete_batches(records, topic)
+    records = decode_messages(messages)
+    assert rows_of(store.read("sliding_window_metrics")) == rows_of(sliding_totals(records, messages))
+    batched = in_complete_batches(records, messages)
     for name, ranked in {"top_videos_by_views": rankings.top_videos_by_views, "top_categories": rankings.top_categories,
                          "top_hashtags": rankings.first_hashtags}.items():
         stored = store.read(name)
@@ -153,6 +153,15 @@ def test_snapshot_merge_in_pieces_and_replay(spark, odd, scratch):
     assert rows_of(table.read()) == rows_of(latest_video_snapshots(rec))
 
 
+def test_snapshot_merge_of_a_batch_in_two_parts(spark, scratch):
+    msgs = topic(spark, [(0, o, o, message(f"v{o % 4}", views=o)) for o in range(25)])
+    rec = decode_messages(msgs).withColumn("batch_id", F.lit(0).cast("bigint"))
+    table = SnapshotTable(spark, f"{scratch}/snap")
+    table.merge(rec.where("msg_offset < 10"))
+    table.merge(rec)
+    assert rows_of(table.read()) == rows_of(latest_video_snapshots(rec))
+
+
 def test_dashboard_reads(spark):
     rows = [(0, 1, r, f"c{r}", 100 - r) for r in range(1, 13)] + [(0, 2, r, f"d{r}", 10 - r) for r in range(1, 5)]
     cats = spark.createDataFrame(rows, "topic_partition int, batch_id bigint, rank int, category string, "

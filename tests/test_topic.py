@@ -226,3 +226,13 @@ def test_totals_of_windows_longer_than_an_hour(spark):
 def test_counts_as_text_are_digits_only(spark):
     df = topic(spark, [(0, i, 0, message("v", views=v)) for i, v in enumerate(["641", "641\n", " 641", "6a"])])
     assert [r.views for r in decode_messages(df).orderBy("msg_offset").collect()] == [641, None, None, None]
+
+
+def test_payloads_with_repeated_keys_or_trailing_text(spark):
+    """Made-up payloads: of a repeated key the last value counts; one payload is one JSON value."""
+    payloads = ['{"video_id":"a","video_id":"b"}', '{"video_id":"b"} trailing', '{"video_id":"a"}{"video_id":"b"}',
+                '{"video_id":"a"},{"video_id":"b"}', "12 abc", "12", "", '{"video_id":"x"} \n']
+    msgs = topic(spark, [(0, i, i, p) for i, p in enumerate(payloads)])
+    assert {r.msg_offset: r.video_id for r in decode_messages(msgs).collect()} == {0: "b", 7: "x"}
+    assert {r.msg_offset: r.reason for r in undecodable_messages(msgs).collect()} == {
+        1: "not_json", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_object", 6: "not_json"}

@@ -6,8 +6,9 @@ a commutative, associative merge, so the table built at once equals the
 table built by merging batches in any order.  Aggregation is partial on the
 map side, so a video fetched in every poll costs one row per task.
 
-Merging is idempotent: the table keeps a ledger of the (partition, batch)
-keys merged into it, and a batch already in the ledger is skipped.  Each
+Merging is idempotent: the table keeps a ledger of the offsets merged into it,
+one row per batch, and a record already in the ledger is skipped.  A batch that
+arrives in parts is thus merged part by part.  Each
 merge writes a new version of the table (copy-on-write) next to the old one.
 """
 
@@ -23,7 +24,7 @@ SNAPSHOT_SCHEMA = (
     "comments bigint, first_seen timestamp, last_seen timestamp, snapshots bigint, "
     "last_key struct<ts:timestamp,topic_partition:int,msg_offset:bigint>"
 )
-LEDGER_SCHEMA = "topic_partition int, batch_id bigint"
+LEDGER_SCHEMA = "topic_partition int, batch_id bigint, offsets array<bigint>"
 
 
 def _summaries(records: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def merge_summaries(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 class SnapshotTable:
-    """A versioned snapshot table with a ledger of merged batches."""
+    """A versioned snapshot table with a ledger of merged records."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -94,15 +95,18 @@ class SnapshotTable:
         return self._read(self.version())[0].select(*SNAPSHOT_COLUMNS)
 
     def merge(self, batch_records: DataFrame) -> int:
-        """Merge records (with ``batch_id``) of batches not merged before; returns the version."""
+        """Merge the records (with ``batch_id``) that were not merged before; returns the version."""
         version = self.version()
         table, ledger = self._read(version)
-        fresh = batch_records.join(ledger, ["topic_partition", "batch_id"], "left_anti")
-        keys = fresh.select("topic_partition", "batch_id").distinct()
-        if keys.isEmpty():
+        keys = ["topic_partition", "batch_id"]
+        known = F.coalesce(F.array_contains("offsets", F.col("msg_offset")), F.lit(False))
+        fresh = batch_records.join(ledger, keys, "left").where(~known).drop("offsets")
+        if fresh.isEmpty():
             return version
         merged = merge_summaries(table, _summaries(fresh))
         base = f"{self.root}/v={version + 1}"
         merged.write.mode("overwrite").parquet(f"{base}/table")
-        ledger.unionByName(keys).write.mode("overwrite").parquet(f"{base}/ledger")
+        new = fresh.groupBy(*keys).agg(F.collect_set("msg_offset").alias("offsets"))
+        both = ledger.unionByName(new).groupBy(*keys).agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
+        both.write.mode("overwrite").parquet(f"{base}/ledger")
         return version + 1

@@ -82,6 +82,8 @@ def _tags() -> Column:
     return F.coalesce(as_text, F.array().cast("array<string>"))
 
 
+# Item that follows a payload when it is parsed.
+END = "end of payload"
 OBJECT_OF_FIELDS = "struct<" + ",".join(f"{n}:variant" for n in FIELDS) + ">"
 
 
@@ -91,8 +93,16 @@ def parse_payload(messages: DataFrame) -> DataFrame:
     The parsed value is cast once to a struct of the message's fields, each
     kept as a VARIANT with its JSON type (``_j``, ``_t_*``); the cast fails,
     giving null, exactly when the payload is not a JSON object.
+
+    The parser stops after the first value, so the payload is parsed as the
+    first of two list items: text behind it then breaks the list or makes it
+    longer.  Of a repeated key the last value counts.
     """
-    parsed = messages.withColumn("_v", F.try_parse_json("payload"))
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    items = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END}"]')))
+    parsed = messages.withColumn("_items", F.try_variant_get(items, "$", "array<variant>"))
+    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == END)
+    parsed = parsed.withColumn("_v", F.when(whole, F.get("_items", F.lit(0)))).drop("_items")
     parsed = parsed.withColumn("_j", F.try_variant_get(F.col("_v"), "$", OBJECT_OF_FIELDS))
     parsed = parsed.withColumns({f"_t_{n}": F.schema_of_variant(_f(n)) for n in FIELDS})
     reason = (
