@@ -11,8 +11,9 @@ from trendlens.operators.windows import bucket_sliding_totals, sliding_totals
 from trendlens.plans import topic_jobs
 from trendlens.sources.results import ResultStore
 from trendlens.sources.tables import read_table
-from trendlens.sources.topic import decode_messages
+from trendlens.sources.topic import decode_messages, undecodable_messages
 from trendlens.streaming import event_time
+from trendlens.streaming.decode_stream import decode_topic_stream
 from trendlens.streaming.trend_stream import logged_topic, run_trend_stream, start_trend_stream
 
 RESULT_FORMS = {
@@ -201,3 +202,17 @@ def test_dashboard_latest_batch_option(spark):
                                        "total_views bigint")
     got = [r.category for r in sorted(serve.recent_categories(cats, latest_batch=True).collect(), key=lambda r: r.slot)]
     assert got == ["d1", "d2", "d3", "d4"]
+
+
+def test_decode_stream_goes_on_where_it_stopped(spark, odd, scratch):
+    messages = read_table(spark, odd, "topic_messages")
+    folder, run = f"{scratch}/topic", (f"{scratch}/store", f"{scratch}/ck")
+    messages.where("msg_offset < 300").write.parquet(folder)
+    first = decode_topic_stream(spark, folder, *run).count()
+    messages.where("msg_offset >= 300").write.mode("append").parquet(folder)
+    both = decode_topic_stream(spark, folder, *run)
+    assert first == messages.where("msg_offset < 300").count()
+    records = decode_messages(messages)
+    assert rows_of(both.where("reason IS NULL").select(*records.columns)) == rows_of(records)
+    bad = undecodable_messages(messages)
+    assert rows_of(both.where("reason IS NOT NULL").select(*bad.columns)) == rows_of(bad)

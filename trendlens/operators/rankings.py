@@ -102,3 +102,20 @@ def first_hashtags(records: DataFrame, k: int = 10, by: Sequence[str] = BATCH_SC
     ascii_tags = tags.where(is_ascii_tag("hashtag"))
     ranked = _ranked(ascii_tags, by, [F.col("msg_offset").asc(), F.col("pos").asc()], k)
     return ranked.select(*by, F.col("rank").cast("int"), "hashtag")
+
+
+def fastest_growing_videos(records: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day, the k videos that gained the most views since their last record of an earlier day.
+
+    On its first day a video's gain counts from its first record.  Records
+    shrink to one row per video and day before anything is ordered.
+    """
+    order = F.struct("ts", "topic_partition", "msg_offset")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86_400)).cast("int"))
+    days = records.where(F.col("views").isNotNull()).groupBy("video_id", day.alias("day")).agg(
+        F.max_by(F.struct("title", "views"), order).alias("closing"), F.min_by("views", order).alias("opening"))
+    earlier = F.lag("closing.views").over(Window.partitionBy("video_id").orderBy("day"))
+    gains = days.select("day", "video_id", "closing.title", "closing.views",
+                        (F.col("closing.views") - F.coalesce(earlier, "opening")).alias("gained"))
+    ranked = _ranked(gains, ["day"], [F.col("gained").desc(), F.col("video_id").asc()], k)
+    return ranked.select("day", F.col("rank").cast("int"), "video_id", "title", "views", "gained")

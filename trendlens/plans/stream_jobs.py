@@ -19,7 +19,7 @@ from trendlens.session import new_work_dir
 from trendlens.sources import topic
 from trendlens.sources.results import ResultStore
 from trendlens.sources.tables import table_path
-from trendlens.streaming import event_time
+from trendlens.streaming import decode_stream, event_time
 from trendlens.streaming.trend_stream import run_trend_stream as run_consumer
 
 _stores: dict[tuple[str, str], str] = {}
@@ -120,3 +120,9 @@ def latest_video_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     table.merge(records)
     return table.read()
 
+
+def decode_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the topic, read as a stream: a typed record, or its payload and why it has none."""
+    work = new_work_dir(spark, "decoded-topic")
+    return decode_stream.decode_topic_stream(
+        spark, table_path(tables_dir, "topic_messages"), f"{work}/store", f"{work}/checkpoint")

@@ -139,3 +139,8 @@ def bucket_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged-bucket estimate of the one-hour totals after every complete batch."""
     messages = _messages(spark, tables_dir)
     return windows.bucket_sliding_totals(topic.decode_messages(messages), messages)
+
+
+def fastest_growing_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the ten videos that gained the most views."""
+    return rankings.fastest_growing_videos(_records(spark, tables_dir))
