@@ -216,3 +216,19 @@ def test_decode_stream_goes_on_where_it_stopped(spark, odd, scratch):
     assert rows_of(both.where("reason IS NULL").select(*records.columns)) == rows_of(records)
     bad = undecodable_messages(messages)
     assert rows_of(both.where("reason IS NOT NULL").select(*bad.columns)) == rows_of(bad)
+
+
+def test_ingest_stream_keeps_responses_that_land_late(spark, odd, scratch):
+    from trendlens.streaming.ingest_stream import read_published, read_quarantine, start_ingest_stream
+
+    new = read_table(spark, odd, "video_responses").where("seq < 40").dropDuplicates(["seq"]).persist()
+    late = new.where("seq >= 30").withColumn("ingest_ts", F.expr("ingest_ts - interval 20 hours"))
+    new.where("seq < 30").coalesce(1).write.parquet(f"{scratch}/responses")
+    late.coalesce(1).write.mode("append").parquet(f"{scratch}/responses")
+    start_ingest_stream(spark, odd, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1,
+                        responses_path=f"{scratch}/responses").awaitTermination()
+    stored = [r.seq for df in (read_published(spark, f"{scratch}/out"), read_quarantine(spark, f"{scratch}/out"))
+              for r in df.select("seq").collect()]
+    assert sorted(stored) == sorted(r.seq for r in new.select("seq").collect())
+    landed_at = {r.seq: r.ingest_ts for r in new.where("seq < 30").unionByName(late).collect()}
+    assert all(r.ingest_ts == landed_at[r.seq] for r in read_quarantine(spark, f"{scratch}/out").collect())

@@ -12,9 +12,8 @@ positions and holds that shard's bits; an occurrence passes when it is the
 first to set one of its bits, which is the sequential filter's rule.  Each
 response also travels through the state step as a stateless row (in one of
 ``MARKER_GROUPS`` groups), so responses without new tags are published too.  A response
-landed twice is dropped before that step by a de-duplication on ``seq``
-whose state is released once the copy can no longer arrive
-(``dedupe_hours`` after landing).
+landed twice is dropped before that step by a de-duplication on ``seq``,
+whose state keeps every ``seq``, so that no response is lost however late.
 
 Tags are taken in arrival order: micro-batch by micro-batch, and by seq and
 position inside one; this equals the table form when responses land in seq
@@ -64,6 +63,9 @@ MARKER_GROUPS = 256
 
 QUARANTINE_SCHEMA = T.StructType([f for f in VIDEO_RESPONSES.fields] + [T.StructField("reason", T.StringType())])
 
+# Rejected responses travel through the state step as JSON, with all digits of their time stamps.
+LANDED_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _step(bits_per_shard: int, shards: int):
     def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -118,7 +120,7 @@ def first_seen_step(rows: DataFrame, mode: str = "exact", capacity: int = 10_000
             "video_id", "title", F.col("published_text").alias("published_at"), "channel",
             F.coalesce("description", F.lit("")).alias("description"), "category", "views", "likes", "comments",
             "rejected",
-            F.when(F.col("rejected").isNotNull(), F.to_json(F.struct(*[F.col(c) for c in VIDEO_RESPONSES.fieldNames()])))
+            F.when(F.col("rejected").isNotNull(), F.to_json(F.struct(*[F.col(c) for c in VIDEO_RESPONSES.fieldNames()]), LANDED_JSON))
             .alias("landed"),
         )).alias("row"),
         F.when(F.col("rejected").isNull(), extract_hashtags("description")).otherwise(
@@ -158,7 +160,7 @@ def published_from_step(emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
         "category", "views", "likes", "comments",
     )
     rejected = rows.where(F.col("rejected").isNotNull()).select(
-        F.from_json("landed", VIDEO_RESPONSES).alias("q"), F.col("rejected").alias("reason")).select("q.*", "reason")
+        F.from_json("landed", VIDEO_RESPONSES, LANDED_JSON).alias("q"), F.col("rejected").alias("reason")).select("q.*", "reason")
     return published, rejected
 
 
@@ -168,8 +170,7 @@ def _by_epoch(df: DataFrame):
 
 def start_ingest_stream(spark: SparkSession, tables_dir: str, out: str, checkpoint: str, mode: str = "exact",
                         max_files_per_trigger: int | None = None, capacity: int = 10_000,
-                        error_rate: float = 0.001, responses_path: str | None = None,
-                        dedupe_hours: int = 6) -> StreamingQuery:
+                        error_rate: float = 0.001, responses_path: str | None = None) -> StreamingQuery:
     """Start the ingest job over the landed responses of ``tables_dir`` (or ``responses_path``).
 
     Writes ``out/published``, ``out/messages`` (one JSON message per line)
@@ -178,8 +179,8 @@ def start_ingest_stream(spark: SparkSession, tables_dir: str, out: str, checkpoi
     source, opts = stream_location(spark, responses_path or table_path(tables_dir, "video_responses"))
     if max_files_per_trigger is not None:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    responses = (spark.readStream.schema(VIDEO_RESPONSES).options(**opts).parquet(source)
-                 .withWatermark("ingest_ts", f"{dedupe_hours} hours").dropDuplicatesWithinWatermark(["seq"]))
+    # No watermark: a response counts however late it lands.
+    responses = spark.readStream.schema(VIDEO_RESPONSES).options(**opts).parquet(source).dropDuplicates(["seq"])
     hits = landed.search_hits(read_table(spark, tables_dir, "search_polls"))
     categories = landed.scan_categories(read_table(spark, tables_dir, "category_responses"))
     step = first_seen_step(candidate_rows(responses, hits, categories), mode, capacity, error_rate)
