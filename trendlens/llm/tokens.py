@@ -35,14 +35,14 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         self.pieces = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
 
-    def _learn(self, new: list[str], batch: int = 2000) -> None:
+    def _learn(self, new: list[str], batch: int = 250) -> None:
         alone = {p for p in new if "<" in p}  # could hold the separator, or a part of it
         for piece in alone:
             self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
         new = [p for p in new if p not in alone]
         for at in range(0, len(new), batch):
             some = new[at:at + batch]
-            ids = np.array(self.joined.encode(_BETWEEN.join(some), add_special_tokens=False).ids, "<u4")
+            ids = np.array(self.joined.encode_batch_fast([_BETWEEN.join(some)], add_special_tokens=False)[0].ids, "<u4")
             ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), 4 * len(ids)]
             ids, start = ids.tobytes(), 0
             for piece, end in zip(some, ends, strict=True):
