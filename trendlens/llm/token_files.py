@@ -23,8 +23,6 @@ from trendlens.llm.tokens import encoder, in_slices
 
 # Byte lengths (1 to 4) of the four values that a control byte describes, lowest bits first.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
-# Columns that hold a document's values in this code.
-CODED = "n_tokens bigint, control binary, data binary"
 
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -49,61 +47,53 @@ def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
     """Encode every whole text, append ``end_id``, and write the files under ``path``.
 
-    Texts are encoded once.  Their ids are kept in a work table, in the same
-    byte-aligned code but not yet ranked, which is counted and then dealt in
+    Texts are encoded once.  Their plain ids are kept in a work table, in two
+    bytes each where the vocabulary allows it, which is counted and then dealt in
     document order.  Null and empty texts hold the end id only.  Null document
     ids come first and repeated ids each keep their row.  An empty table gives
     empty files.
     """
+    largest = max(end_id, *encoder(tokenizer_file).tokenizer.get_vocab().values())
+    plain = np.dtype("<u2" if largest < 1 << 16 else "<u4")
+
     def tokens(batches):
         encode = encoder(tokenizer_file)
+        end = np.array([end_id], plain).tobytes()
         for b in in_slices(batches):
-            found = [np.append(np.frombuffer(x, "<u4"), np.uint32(end_id)) for x in encode(b.column("text").to_pylist())]
-            yield _coded([b.column("doc_id")], ["doc_id"], found)
+            found = [np.frombuffer(x, "<u4").astype(plain).tobytes() + end for x in encode(b.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
 
     def count(batches):
-        total = np.zeros(0, np.int64)
+        total = np.zeros(largest + 1, np.int64)
         for b in in_slices(batches):
-            new = np.bincount(np.concatenate(_decoded(b)), minlength=len(total))
-            new[:len(total)] += total
-            total = new
+            total += np.bincount(np.frombuffer(b"".join(b.column("ids").to_pylist()), plain), minlength=len(total))
         seen = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["id", "n"])
 
-    encoded = stored(texts(keyed(docs)).select("doc_id", "text").mapInArrow(tokens, f"doc_id bigint, {CODED}"), "token-ids")
-    counts = encoded.drop("doc_id").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    encoded = stored(texts(keyed(docs)).select("doc_id", "text").mapInArrow(tokens, "doc_id bigint, ids binary"), "token-ids")
+    counts = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     # One row per vocabulary entry in use, so this table is bounded by the tokenizer.
     counts.select((F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1).alias("rank"), "id").write.parquet(f"{path}/ids")
     by_rank = _ids_by_rank(docs.sparkSession, path)
-    rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
+    rank_of = np.zeros(largest + 1, np.uint32)
     rank_of[by_rank] = np.arange(len(by_rank))
     ranks = docs.sparkSession.sparkContext.broadcast(rank_of)
 
     def code(batches):
         shard, start = TaskContext.get().partitionId(), 0
         for b in in_slices(batches):
-            sizes = b.column("n_tokens").to_numpy()
+            found = [ranks.value[np.frombuffer(ids, plain)] for ids in b.column("ids").to_pylist()]
+            sizes = np.array([*map(len, found)], np.int64)
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
-            yield _coded([pa.array([shard] * len(sizes), pa.int32()), pa.array(starts), b.column("doc_id")],
-                         ["shard", "start", "doc_id"], [ranks.value[ids] for ids in _decoded(b)])
-
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "data", "control")
-    ordered.mapInArrow(code, f"shard int, start bigint, doc_id bigint, {CODED}").write.parquet(f"{path}/documents")
-
-
-def _coded(columns: list[pa.Array], names: list[str], documents: list[np.ndarray]) -> pa.RecordBatch:
-    """``columns`` followed by the ``CODED`` columns of each document's values."""
-    coded = [encode_values(values) for values in documents]
-    return pa.RecordBatch.from_arrays(
-        [*columns, pa.array([*map(len, documents)], pa.int64()),
-         pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
-        [*names, "n_tokens", "control", "data"])
-
+            coded = [encode_values(values) for values in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([shard] * len(sizes), pa.int32()), pa.array(starts), b.column("doc_id"), pa.array(sizes),
+                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
+                ["shard", "start", "doc_id", "n_tokens", "control", "data"])
 
-def _decoded(batch: pa.RecordBatch) -> list[np.ndarray]:
-    """Each row's values, from its ``CODED`` columns."""
-    return [decode_values(*x) for x in zip(*[batch.column(c).to_pylist() for c in ("control", "data", "n_tokens")])]
+    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(code, "shard int, start bigint, doc_id bigint, n_tokens bigint, control binary, data binary").write.parquet(f"{path}/documents")
 
 
 def _ids_by_rank(spark: SparkSession, path: str) -> np.ndarray:
@@ -117,7 +107,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         for b in in_slices(batches):
-            found = [ids.value[ranks].astype("<u4").tobytes() for ranks in _decoded(b)]
+            coded = zip(*[b.column(c).to_pylist() for c in ("control", "data", "n_tokens")])
+            found = [ids.value[decode_values(*x)].astype("<u4").tobytes() for x in coded]
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("start"), b.column("n_tokens"), pa.array(found, pa.binary())],
                                              ["doc_id", "start", "n_tokens", "ids"])
 
