@@ -1,55 +1,146 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into sentences, and every run of three consecutive sentences is
-hashed.  A hash that occurs more than once in the corpus marks a repeated
-passage: its first place (the smallest document id, then the earliest sentence)
-stays, and the sentences that any other place covers are removed.
+Texts are cut into short sentences.  Runs of three sentences with at least twelve
+words are hashed.  A hash that
+occurs more than once in the corpus marks a repeated passage: its first place
+(the smallest document id, then the earliest sentence) stays, and the sentences
+that any other place covers are removed.
+
+Where a text is cut depends only on the few words around that place, so the
+copies of a passage are cut alike whatever stands before them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import cache
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
 
-from trendlens.llm.rows import keyed, let, stored, texts, words
+from trendlens.llm.rows import SPACE, keyed, stored, texts
+from trendlens.llm.tokens import in_slices
 
 RUN = 3
 # Shorter runs repeat by chance or as common phrases.
 MIN_RUN_WORDS = 12
-# A sentence ends with its line, or after at least five words at a punctuation mark, which
-# other signs may follow; long sentences thus count clause by clause.  It is cut after 12
-# words, so passages without any marks are found too.
-_END = r"(?:[.,;:?…。！？][^\s\p{L}\p{N}]{0,3}|\p{L}!)"
-_GAP = r"[^\S\n]++(?=\S)"
-SENTENCE = rf"\s*+(?:\S++{_GAP}){{0,4}}+(?:\S++(?<!{_END}){_GAP}){{0,7}}+\S++\s*+"
+# Of so many words in a row without an end mark, one ends a sentence: the one with the smallest
+# hash of those before a pause, or of all if there is no pause.
+WINDOW = 12
+_ENDS, _PAUSES = ".?…。！？", ",;:，、；："
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
+
+@cache
+def _characters() -> tuple[np.ndarray, ...]:
+    """By code point: white space, letter or digit, end mark (2) or pause (1)."""
+    white, mark = np.zeros(0x110000, bool), np.zeros(0x110000, np.uint8)
+    white[[ord(c) for c in SPACE.encode().decode("unicode_escape")]] = True
+    mark[[ord(c) for c in _ENDS]] = 2
+    mark[[ord(c) for c in _PAUSES]] = 1
+    return white, np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000), mark
+
 
+def _mixed(x: np.ndarray) -> np.ndarray:
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(32))
 
-def sentences(text: Column) -> Column:
-    """The sentences with the white space around them; joined they give the text, unless that is all white space."""
-    return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
 
+def _powers(factor: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(n, factor, np.uint64)))
 
-def _runs(text: Column) -> Column:
-    """(h, i) of every run of consecutive sentences that is long enough, from sentence ``i`` on."""
-    hashed = F.transform(F.transform(sentences(text), words), lambda w: F.struct(F.xxhash64(w).alias("h"), F.size(w).alias("n")))
 
-    def runs(s: Column) -> Column:
-        at = lambda i: [F.get(s, i + k) for k in range(RUN)]
-        return F.transform(s, lambda _, i: F.struct(F.xxhash64(*[x["h"] for x in at(i)]).alias("h"), i.alias("i"), sum(x["n"] for x in at(i)).alias("n")))
+def _hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """A hash of ``values[start:stop]`` for each pair; zeros at the start of a range do not count."""
+    sums = np.append(np.uint64(0), np.cumsum(values * _powers(_FACTOR, len(values))[:-1], dtype=np.uint64))
+    return (sums[stop] - sums[start]) * _powers(_INVERSE, len(values))[stop]
 
-    return F.filter(let(hashed, runs), lambda r: r["n"] >= MIN_RUN_WORDS)
 
+def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(bounds, hashes, starts, stops) of a text.
 
-def repeated_sentences(rows: DataFrame) -> DataFrame:
-    """(at, covered): for each document with repeated passages, the numbers of the sentences to remove."""
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at", F.col("run.i").alias("i"))
-    spans = stored(
-        texts(rows).select("at", "doc_id", F.explode(_runs(F.col("text"))).alias("run"))
-        .select(F.col("run.h").alias("h"), place.alias("place")), "spans")
+    Sentence ``i`` is ``text[bounds[i]:bounds[i + 1]]``, white space included.
+    Run ``r``, in the order of the text, holds the sentences from ``starts[r]``
+    to before ``stops[r]`` and has the hash ``hashes[r]``.
+    """
+    is_white, is_alnum, marks = _characters()
+    c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    white = is_white[c]
+    if white.all():
+        return np.array([0, len(c)]), np.empty(0, np.uint64), *np.empty((2, 0), np.int64)
+    values = np.where(white, np.uint64(0), _mixed(c + np.uint64(_FACTOR)))
+
+    ends = ~white & np.append(white[1:], True)
+    last = np.flatnonzero(ends)
+    first = np.flatnonzero(~white & np.append(True, (white | ends)[:-1]))
+    words = _mixed(_hashes(values, np.append(0, last[:-1] + 1), last + 1))
+
+    # A sentence ends with its line and at a mark, which up to three other signs may follow.
+    lines = np.cumsum(c == 10)
+    cut = np.append(lines[last[1:]] > lines[last[:-1]], True)
+    cut |= (c[last] == ord("!")) & is_alnum[c[last - 1]]
+    signs, pause = np.ones(len(last), bool), np.zeros(len(last), bool)
+    for back in range(4):
+        at = np.maximum(last - back, first)
+        cut |= signs & (marks[c[at]] == 2)
+        pause |= signs & (marks[c[at]] == 1)
+        signs &= ~is_alnum[c[at]]
+    if len(words) >= WINDOW:
+        rank = (words >> np.uint64(1)) + np.where(pause, np.uint64(1), np.uint64(1 << 63))
+        windows = np.lib.stride_tricks.sliding_window_view(np.where(cut, np.uint64(0), rank), WINDOW)
+        least = windows.argmin(axis=1) + np.arange(len(windows))
+        cut[least] = True  # a window with end marks names one of them
+
+    n_words = np.append(0, np.flatnonzero(cut) + 1)
+    starts = np.flatnonzero(n_words[RUN:] - n_words[:-RUN] >= MIN_RUN_WORDS)
+    stops = starts + RUN
+    bounds = np.concatenate([[0], first[n_words[1:-1]], [len(c)]])
+    return bounds, _hashes(words, n_words[starts], n_words[stops]), starts, stops
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """(at, doc_id, h, i): the hash of every run in keyed documents, and its number in the document."""
+    def run(batches):
+        for b in in_slices(batches):
+            hashes = [sentence_runs(t)[1].view(np.int64) for t in b.column("text").to_pylist()]
+            sizes = [len(h) for h in hashes]
+            taken = pa.array(np.repeat(np.arange(len(sizes)), sizes))
+            i = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]) if sizes else np.empty(0, np.int32)
+            h = np.concatenate(hashes) if sizes else np.empty(0, np.int64)
+            yield pa.RecordBatch.from_arrays([b.column("at").take(taken), b.column("doc_id").take(taken), pa.array(h), pa.array(i)],
+                                             ["at", "doc_id", "h", "i"])
+
+    return texts(rows).mapInArrow(run, "at struct<file:bigint,row:bigint>, doc_id bigint, h bigint, i int")
+
+
+def repeated_runs(rows: DataFrame) -> DataFrame:
+    """(at, runs): for each document with repeated passages, the numbers of the runs to remove."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at", "i")
+    spans = stored(_spans(rows).select("h", place.alias("place")), "spans")
     repeated = spans.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("h", "first")
     later = spans.join(repeated, "h").where("place != first")
-    starts = later.groupBy(F.col("place.at").alias("at")).agg(F.collect_set("place.i").alias("starts"))
-    return starts.select("at", F.array_distinct(F.flatten(F.transform("starts", lambda i: F.sequence(i, i + RUN - 1)))).alias("covered"))
+    return later.groupBy(F.col("place.at").alias("at")).agg(F.collect_set("place.i").alias("runs"))
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("n_removed", LongType()))
+def _without_runs(text, runs):
+    """Texts without the runs of the given numbers; null where there are none."""
+    def cut(t, r):
+        if r is None:
+            return None, 0
+        bounds, _, starts, stops = sentence_runs(t)
+        change = np.zeros(len(bounds), np.int64)
+        np.add.at(change, starts[r], 1)
+        np.add.at(change, stops[r], -1)
+        keep = np.cumsum(change)[:-1] == 0
+        return "".join(t[bounds[i]:bounds[i + 1]] for i in np.flatnonzero(keep)), int((~keep).sum())
+
+    return pd.DataFrame([cut(t, r) for t, r in zip(text, runs, strict=True)], columns=["text", "n_removed"])
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -62,8 +153,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     columns = [c for c in docs.columns if c.lower() != "n_removed"]
     rows = keyed(docs)
     text = F.col("doc.text")
-    keep = lambda s: F.transform(F.array_except(F.sequence(F.lit(0), F.size(s) - 1), F.col("covered")), lambda i: F.get(s, i))
-    new = F.when(F.col("covered").isNull(), text).otherwise(F.array_join(let(sentences(text), keep), ""))
-    return rows.join(repeated_sentences(rows), "at", "left").select(
-        *[(new if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in columns],
-        F.coalesce(F.size("covered"), F.lit(0)).cast("bigint").alias("n_removed"))
+    found = rows.join(repeated_runs(rows), "at", "left")
+    cut = found.withColumn("cut", _without_runs(F.when(F.col("runs").isNotNull(), text), "runs"))
+    new = F.when(F.col("runs").isNull(), text).otherwise(F.col("cut.text"))
+    return cut.select(*[(new if c == "text" else F.col(f"doc.`{c}`")).alias(c) for c in columns], F.col("cut.n_removed").alias("n_removed"))
