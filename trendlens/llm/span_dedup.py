@@ -1,7 +1,7 @@
 """Removing passages that repeat across documents.
 
-Texts are cut into short sentences.  Runs of three sentences with at least twelve
-words are hashed.  A hash that
+Texts are cut into short sentences.  The shortest runs of at least three sentences
+and twelve words that start or end with each sentence are hashed.  A hash that
 occurs more than once in the corpus marks a repeated passage: its first place
 (the smallest document id, then the earliest sentence) stays, and the sentences
 that any other place covers are removed.
@@ -31,18 +31,23 @@ MIN_RUN_WORDS = 12
 # hash of those before a pause, or of all if there is no pause.
 WINDOW = 12
 _ENDS, _PAUSES = ".?…。！？", ",;:，、；："
+# Scripts written without blanks, and how many of their characters make up a word on average.
+_UNSPACED = [(0x0E00, 0x0EFF, 4), (0x1000, 0x109F, 4), (0x1780, 0x17FF, 4), (0x3001, 0x30FF, 2), (0x3400, 0x9FFF, 2),
+             (0xF900, 0xFAFF, 2), (0xFF01, 0xFF0F, 2), (0xFF1A, 0xFF1F, 2), (0x20000, 0x3FFFF, 2)]
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
 
 @cache
 def _characters() -> tuple[np.ndarray, ...]:
-    """By code point: white space, letter or digit, end mark (2) or pause (1)."""
-    white, mark = np.zeros(0x110000, bool), np.zeros(0x110000, np.uint8)
+    """By code point: white space, letter or digit, end mark (2) or pause (1), and characters to a word (0 where blanks separate words)."""
+    white, mark, per_word = np.zeros(0x110000, bool), np.zeros(0x110000, np.uint8), np.zeros(0x110000, np.uint64)
     white[[ord(c) for c in SPACE.encode().decode("unicode_escape")]] = True
     mark[[ord(c) for c in _ENDS]] = 2
     mark[[ord(c) for c in _PAUSES]] = 1
-    return white, np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000), mark
+    for first, last, n in _UNSPACED:
+        per_word[first:last + 1] = n
+    return white, np.fromiter((chr(i).isalnum() for i in range(0x110000)), bool, 0x110000), mark, per_word
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -68,7 +73,7 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     Run ``r``, in the order of the text, holds the sentences from ``starts[r]``
     to before ``stops[r]`` and has the hash ``hashes[r]``.
     """
-    is_white, is_alnum, marks = _characters()
+    is_white, is_alnum, marks, per_word = _characters()
     c = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
     white = is_white[c]
     if white.all():
@@ -76,6 +81,10 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     values = np.where(white, np.uint64(0), _mixed(c + np.uint64(_FACTOR)))
 
     ends = ~white & np.append(white[1:], True)
+    unspaced = np.flatnonzero(per_word[c])
+    if len(unspaced):  # two characters in a row decide whether a word ends there
+        pair = _mixed(values[unspaced] + np.where(unspaced > 0, values[unspaced - 1], np.uint64(0)) * np.uint64(3))
+        ends[unspaced] |= (pair % per_word[c[unspaced]] == 0) | (marks[c[unspaced]] > 0)
     last = np.flatnonzero(ends)
     first = np.flatnonzero(~white & np.append(True, (white | ends)[:-1]))
     words = _mixed(_hashes(values, np.append(0, last[:-1] + 1), last + 1))
@@ -97,8 +106,11 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
         cut[least] = True  # a window with end marks names one of them
 
     n_words = np.append(0, np.flatnonzero(cut) + 1)
-    starts = np.flatnonzero(n_words[RUN:] - n_words[:-RUN] >= MIN_RUN_WORDS)
-    stops = starts + RUN
+    each, size = np.arange(len(n_words)), len(n_words)
+    onward = np.maximum(each + RUN, np.searchsorted(n_words, n_words + MIN_RUN_WORDS))
+    back = np.minimum(each - RUN, np.searchsorted(n_words, n_words - MIN_RUN_WORDS, "right") - 1)
+    runs = np.unique(np.concatenate([(each * size + onward)[onward < size], (back * size + each)[back >= 0]]))
+    starts, stops = runs // size, runs % size
     bounds = np.concatenate([[0], first[n_words[1:-1]], [len(c)]])
     return bounds, _hashes(words, n_words[starts], n_words[stops]), starts, stops
 
