@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, prose
-from trendlens.llm import license_scan, mixing
+from trendlens.llm import jobs, license_scan, mixing
 from trendlens.llm.line_quality import clean_documents, judged
 from trendlens.llm.rows import keyed
 from trendlens.llm.surrogates import with_surrogates
@@ -75,3 +75,14 @@ def test_classifier_on_held_out_documents_and_target_shares(spark):
     total = sum(r.n_tokens * r.rate for r in rated)
     assert abs(sum(r.n_tokens * r.rate * r.p[1] for r in rated) / total - 0.1) < 0.005
     assert all(r.rate >= 0 for r in rated)
+
+
+def test_text_of_low_quality_is_a_domain_of_its_own(spark, scratch):
+    texts = [prose(i, 60) + {0: " you awful fool.", 1: " click here to win."}.get(i % 4, "") for i in range(200)]
+    docs = documents(spark, texts)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id % 4 != 1) as quality", "int(doc_id % 4 = 0) as toxic").write.parquet(f"{scratch}/labels.parquet")
+    rated = jobs.domain_mixture(spark, scratch).collect()
+    assert all((r.p_junk > 0.5) == (r.doc_id % 4 == 1) for r in rated)
+    total = sum(r.n_tokens * r.rate for r in rated)
+    assert abs(sum(r.n_tokens * r.rate * r.p_junk for r in rated) / total - jobs.DOMAIN_WEIGHTS["junk"]) < 0.005
