@@ -50,6 +50,16 @@ def test_surrogates_are_consistent_distinct_and_of_the_same_form(spark):
     assert got[63].text == texts[63] and got[63].n_entities == 0
 
 
+def test_later_mentions_of_a_name_get_its_surrogates(spark):
+    # All names are made up for the test.
+    text = "Smith rang. Mr John Smith came. Smith left, and John's hat stayed. SMITH! Smithers met Mrs Jones."
+    got = with_surrogates(documents(spark, [text]), "key").first()
+    given, surname = re.search(r"Mr (\w+) (\w+) came", got.text).groups()
+    assert {given, surname}.isdisjoint({"John", "Smith"})
+    assert f"came. {surname} left, and {given}'s hat stayed. {surname.upper()}! Smithers met Mrs " in got.text
+    assert got.text.startswith("Smith rang.") and got.n_entities == 2
+
+
 def test_notices_match_brute_force_over_blocks(spark):
     notice = "Permission is hereby granted, free\nof charge, to any person obtaining a copy of this software"
     texts = [prose(i, 30 + 17 * i) + " " + n + " " + prose(i + 50, 40) for i, n in enumerate(

@@ -6,7 +6,8 @@ gets one surrogate of its own kind, drawn from a keyed hash: letters stay
 letters of their script, digits stay digits, a valid card number stays valid, a
 given name keeps its gender.  Surrogates that meet another part's surrogate or
 a real part are drawn again, so different people stay different and the same
-person stays the same in every document.
+person stays the same in every document.  Once a form of address has shown a name,
+the document's later mentions of its parts alone are replaced too.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ SCRIPTS = {
               "f": ["αννα", "ελενη", "μαρια"], "x": ["αλεξης"]},
 }
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
-_NAME = r"\p{Lu}[\p{L}'’-]+"
+_NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L})))+"
+_MENTION = rf"(?<![\p{{L}}\p{{N}}]){_NAME}(?![\p{{L}}\p{{N}}])"
 FORMS = {
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "ip": r"(?:\d{1,3}\.){3}\d{1,3}(?![.]?\d)",
@@ -164,12 +166,26 @@ def _rendered() -> Column:
     return F.when(F.col("kind").isNull(), shown).when(upper & (F.char_length(shown) > 1), F.upper(text)).otherwise(text)
 
 
+def _with_mentions(between: Column, names: Column) -> Column:
+    """The texts between entities with the names of the entities before them replaced; ``names`` is (n, identity, piece) in order."""
+    def replaced(w: Column, k: Column) -> Column:
+        known = F.get(F.filter(names, lambda x: (x["identity"] == F.lower(w)) & (x["n"] < k)), F.lit(0))["piece"]
+        return F.coalesce(F.when(w == F.upper(w), F.upper(known)).otherwise(F.initcap(known)), w)
+
+    def mentions(s: Column, k: Column) -> Column:
+        new = F.transform(F.regexp_extract_all(s, F.lit(_MENTION), F.lit(0)), lambda w: replaced(w, k))
+        return F.array_join(F.zip_with(F.split(s, _MENTION), F.concat(new, F.array(F.lit(""))), lambda gap, w: F.concat(gap, w)), "")
+
+    return F.when(F.size(names) == 0, between).otherwise(F.transform(between, mentions))
+
+
 def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, plus ``n_entities``.
 
     Documents without personal data, null and empty texts among them, come
     back unchanged with ``n_entities`` 0 and are never shuffled.  Repeated rows
-    get equal replacements.  An existing column ``n_entities`` is replaced.
+    get equal replacements.  Later mentions of a name do not count as entities.
+    An existing column ``n_entities`` is replaced.
     """
     columns = [c for c in docs.columns if c.lower() != "n_entities"]
     rows = keyed(docs)
@@ -182,9 +198,13 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     found = stored(cut.select("at", "n", F.size("parts").alias("size"), F.posexplode("parts").alias("k", "part"))
                    .select("at", "n", "k", (F.col("k") == F.col("size") - 1).alias("last"), "part.*"), "found-entities")
 
-    pieces = found.join(surrogate_table(found, key), ["kind", "identity"], "left").select("at", "n", "k", "last", _rendered().alias("piece"))
-    by_row = pieces.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("n", "k", "last", "piece"))).alias("pieces"))
-    changed = rows.where(has).select("*", F.split(text, ENTITY).alias("between")).join(by_row, "at")
+    pieces = found.join(surrogate_table(found, key), ["kind", "identity"], "left").select(
+        "at", "n", "k", "last", "kind", "identity", _rendered().alias("piece"))
+    name = F.when(F.col("kind").startswith("given") | (F.col("kind") == "surname"), F.struct("n", "identity", "piece"))
+    by_row = pieces.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("n", "k", "last", "piece"))).alias("pieces"),
+                                      F.sort_array(F.collect_list(name)).alias("names"))
+    changed = rows.where(has).select("*", F.split(text, ENTITY).alias("between")).join(by_row, "at").withColumn(
+        "between", _with_mentions(F.col("between"), F.col("names")))
     joined = F.concat(F.col("between")[0], F.array_join(F.transform(
         "pieces", lambda p: F.concat(p["piece"], F.when(p["last"], F.get("between", p["n"] + 1)).otherwise(""))), ""))
     n = F.size(F.filter("pieces", lambda p: p["last"])).cast("bigint")
