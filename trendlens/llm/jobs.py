@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.llm import (
+    centroids,
     chat_format,
+    cross_polytope,
     exact_dedup,
+    hard_negatives,
     license_scan,
     line_quality,
     mixing,
@@ -20,6 +23,7 @@ from trendlens.llm import (
     token_files,
 )
 from trendlens.llm.rows import keyed, read_documents, stored
+from trendlens.llm.vectors import read_embeddings
 from trendlens.session import new_work_dir
 
 
@@ -97,3 +101,24 @@ def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its class of near-duplicate texts and whether it stands for the class."""
     return near_dedup.near_groups(keyed(read_documents(spark, tables_dir))).drop("at")
+
+
+# Every fiftieth vector is searched for.
+ASKED_EVERY = 50
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has been given the label after its own."""
+    vectors = read_embeddings(spark, tables_dir)
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", moved), F.col("vec_id") % ASKED_EVERY == 0)
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's cluster of 40, with exact distances."""
+    return centroids.cluster_vectors(read_embeddings(spark, tables_dir), dims=64)
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth one."""
+    return cross_polytope.nearest_neighbours(read_embeddings(spark, tables_dir), F.col("vec_id") % ASKED_EVERY == 0)
