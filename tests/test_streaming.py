@@ -10,6 +10,7 @@ from trendlens.operators.snapshots import SnapshotTable, latest_video_snapshots
 from trendlens.operators.windows import bucket_sliding_totals, sliding_totals
 from trendlens.plans import topic_jobs
 from trendlens.sources.results import ResultStore
+from trendlens.sources.segments import FAN
 from trendlens.sources.tables import read_table
 from trendlens.sources.topic import decode_messages, undecodable_messages
 from trendlens.streaming import event_time
@@ -121,14 +122,68 @@ def test_any_offsets_clock_order_and_size_of_counts(spark, scratch):
         assert rows_of(stored) == rows_of(ranked(batched).select(*stored.columns)), name
 
 
+def test_a_long_run_leaves_few_files_and_the_same_rows(spark, odd, scratch):
+    """Eleven micro-batches, the last of them late, then a merge of everything."""
+    messages = read_table(spark, odd, "topic_messages").persist()
+    pieces = 11
+    late = F.pmod(F.xxhash64("topic_partition", "msg_offset"), F.lit(50)) == 0
+    for i in range(pieces):
+        part = late if i == pieces - 1 else ~late & (F.floor(F.col("msg_offset") / 13) % (pieces - 1) == i)
+        messages.where(part).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    store = run_trend_stream(spark, f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ck", max_files_per_trigger=1, by_category=True)
+    assert len(store.segments()) <= 2 * FAN
+    _same_as_batch(spark, store, odd)
+    by_category = rows_of(topic_jobs.category_sliding_totals(spark, odd))
+    assert rows_of(store.read("category_windows")) == by_category
+    before = {name: rows_of(store.read(name)) for name in RESULT_FORMS}
+    for _ in range(2):
+        store.merge()
+        assert len(store.segments()) == 1
+        assert {name: rows_of(store.read(name)) for name in RESULT_FORMS} == before
+        assert all(len(store.read(name).inputFiles()) == 1 for name in RESULT_FORMS)
+
+    # The consumer goes on after a merge, and a batch that is stored again replaces its rows.
+    one = store.read("top_categories").where("topic_partition = 0 and batch_id = 1")
+    store.store_again("top_categories", one)
+    assert rows_of(store.read("top_categories")) == before["top_categories"]
+    more = messages.where("topic_partition = 0").agg(F.max("msg_offset")).first()[0] + 1
+    rows = [(0, more + i, 10 * i, message(f"new{i}", views=i)) for i in range(60)]
+    topic(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    store = run_trend_stream(spark, f"{scratch}/topic", f"{scratch}/store", f"{scratch}/ck")
+    everything = messages.unionByName(topic(spark, rows))
+    assert rows_of(store.read("sliding_window_metrics")) == rows_of(sliding_totals(decode_messages(everything), everything))
+
+
+def test_a_write_cut_off_before_its_manifest_does_not_count(spark, scratch):
+    store = ResultStore(spark, f"{scratch}/store")
+    rows = spark.createDataFrame([(0, b, 1, f"c{b}", b) for b in range(5)], store.schemas["top_categories"])
+    store.store_again("top_categories", rows)
+    store.write("top_categories", rows.withColumn("total_views", F.lit(-1)), store.next_number())
+    assert rows_of(store.read("top_categories")) == rows_of(rows)
+    with open(f"{scratch}/store/manifest/2.json", "w") as torn:
+        torn.write('{"version": 2, "segm')
+    assert rows_of(store.read("top_categories")) == rows_of(rows)
+
+
+def test_newest_rows_come_from_few_segments(spark, scratch):
+    store = ResultStore(spark, f"{scratch}/store")
+    for b in range(FAN - 1):
+        rows = [(p, b, r, f"c{r}", r) for p in (0, 1) for r in range(1, 4 if p else 2)]
+        store.store_again("top_categories", spark.createDataFrame(rows, store.schemas["top_categories"]))
+    newest = store.newest("top_categories", 1)
+    assert len(newest.inputFiles()) < len(store.read("top_categories").inputFiles())
+    for n in (1, 3, 5, 50):
+        assert rows_of(serve.recent_rows(store.newest("top_categories", n), n)) == rows_of(serve.recent_rows(store.read("top_categories"), n))
+
+
 def test_replaying_a_batch_changes_nothing(spark, odd, scratch):
     store = ResultStore(spark, f"{scratch}/store")
     rec = topic_jobs.batch_records(spark, odd)
     likes = rankings.top_videos_by_likes(rec)
-    store.write("top_videos_by_likes", likes)
+    store.store_again("top_videos_by_likes", likes)
     before = rows_of(store.read("top_videos_by_likes"))
     one = likes.where((F.col("topic_partition") == 0) & (F.col("batch_id") == 1))
-    store.write("top_videos_by_likes", one)
+    store.store_again("top_videos_by_likes", one)
     assert rows_of(store.read("top_videos_by_likes")) == before
     assert store.read("top_categories").count() == 0
 

@@ -39,7 +39,7 @@ def consumer_store(spark: SparkSession, tables_dir: str, reuse: bool = True) ->
     key = (path, _topic_version(spark, path))
     if reuse and key in _stores:
         store = ResultStore(spark, _stores[key])
-        if store.exists("progress"):  # a store whose folder is gone is built again
+        if store.segments():  # a store whose folder is gone is built again
             return store
     work = new_work_dir(spark, "trend-stream")
     store = run_consumer(spark, path, f"{work}/store", f"{work}/checkpoint")
@@ -76,24 +76,46 @@ def store_batch_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_counts(store, complete)
 
 
+def compact_trend_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the consumer's store into few files; per result, its batches, rows and the files that now hold them."""
+    store = consumer_store(spark, tables_dir)
+    store.merge()
+    out = None
+    for name in RESULT_NAMES:
+        rows = store.read(name).select("topic_partition", "batch_id", F.input_file_name().alias("file"))
+        held = rows.agg(
+            F.lit(name).alias("result_name"), F.count_distinct("topic_partition", "batch_id").alias("batches"),
+            F.count("*").alias("stored_rows"), F.count_distinct("file").alias("files"),
+        )
+        out = held if out is None else out.unionByName(held)
+    return out
+
+
+def category_sliding_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hour trailing totals of every category after every batch, as the consumer job stores them."""
+    work = new_work_dir(spark, "category-windows")
+    path = table_path(tables_dir, "topic_messages")
+    return run_consumer(spark, path, f"{work}/store", f"{work}/checkpoint", by_category=True).read("category_windows")
+
+
 def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest stored sliding-window totals per partition (the metric tiles)."""
-    return serve.latest_metrics(consumer_store(spark, tables_dir).read("sliding_window_metrics"))
+    return serve.latest_metrics(consumer_store(spark, tables_dir).newest("sliding_window_metrics", 1))
 
 
 def recent_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last ten stored likes-leaderboard rows per partition (the video table)."""
-    return serve.recent_results(consumer_store(spark, tables_dir).read("top_videos_by_likes"))
+    return serve.recent_results(consumer_store(spark, tables_dir).newest("top_videos_by_likes", 10))
 
 
 def recent_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last ten stored category rows per partition, re-sorted by views."""
-    return serve.recent_categories(consumer_store(spark, tables_dir).read("top_categories"))
+    return serve.recent_categories(consumer_store(spark, tables_dir).newest("top_categories", 10))
 
 
 def recent_hashtag_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-cloud weights of the last ten stored 'top hashtags' rows per partition."""
-    return serve.recent_hashtag_weights(consumer_store(spark, tables_dir).read("top_hashtags"))
+    return serve.recent_hashtag_weights(consumer_store(spark, tables_dir).newest("top_hashtags", 10))
 
 
 def windowed_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

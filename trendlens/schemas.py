@@ -84,6 +84,9 @@ TOPIC_MESSAGES = T.StructType([
     _f("payload", S),
 ])
 
+# The same, where the publisher can write an offset again; the highest version counts.
+CORRECTED_MESSAGES = T.StructType([*TOPIC_MESSAGES.fields, _f("version", L)])
+
 VIDEO_LABELS = T.StructType([
     _f("video_id", S),
     _f("trending", I),

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.timestamps import parse_iso_utc
-from trendlens.schemas import TOPIC_MESSAGES
+from trendlens.schemas import CORRECTED_MESSAGES, TOPIC_MESSAGES
 from trendlens.sources.tables import read_table
 
 RECORD_COLUMNS = [
@@ -27,9 +27,12 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
-                      options: dict[str, str] | None = None) -> DataFrame:
+                      options: dict[str, str] | None = None, corrected: bool = False) -> DataFrame:
     """The topic as a stream with the declared message schema.
 
+    ``corrected`` adds the ``version`` of each message, where a publisher
+    corrects its topic by writing offsets again.
+
     ``fmt`` is ``parquet`` for a folder of landed topic files (the default),
     or ``kafka``, whose ``partition``/``offset``/``timestamp``/``value``
     columns are renamed to the message schema.  Kafka needs its connector on
@@ -45,7 +48,7 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
             F.col("timestamp").alias("sent_at"),
             F.col("value").cast("string").alias("payload"),
         )
-    return reader.schema(TOPIC_MESSAGES).load(source)
+    return reader.schema(CORRECTED_MESSAGES if corrected else TOPIC_MESSAGES).load(source)
 
 
 FIELDS = ["video_id", "title", "published_at", "channel", "description", "hashtags", "category",
@@ -82,8 +85,6 @@ def _tags() -> Column:
     return F.coalesce(as_text, F.array().cast("array<string>"))
 
 
-# Item that follows a payload when it is parsed.
-END = "end of payload"
 OBJECT_OF_FIELDS = "struct<" + ",".join(f"{n}:variant" for n in FIELDS) + ">"
 
 
@@ -96,12 +97,14 @@ def parse_payload(messages: DataFrame) -> DataFrame:
 
     The parser stops after the first value, so the payload is parsed as the
     first of two list items: text behind it then breaks the list or makes it
-    longer.  Of a repeated key the last value counts.
+    longer.  The second item is the payload's digest, which the payload itself
+    cannot hold.  Of a repeated key the last value counts.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    items = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{END}"]')))
+    end = F.md5("payload")
+    items = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(',"'), end, F.lit('"]')))
     parsed = messages.withColumn("_items", F.try_variant_get(items, "$", "array<variant>"))
-    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == END)
+    whole = (F.size("_items") == 2) & (F.try_variant_get(F.get("_items", F.lit(1)), "$", "string") == end)
     parsed = parsed.withColumn("_v", F.when(whole, F.get("_items", F.lit(0)))).drop("_items")
     parsed = parsed.withColumn("_j", F.try_variant_get(F.col("_v"), "$", OBJECT_OF_FIELDS))
     parsed = parsed.withColumns({f"_t_{n}": F.schema_of_variant(_f(n)) for n in FIELDS})

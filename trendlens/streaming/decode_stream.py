@@ -1,7 +1,7 @@
 """Decoding the video topic as a stream into two tables: records and quarantine.
 
-Offsets are checkpointed.  Both tables are partitioned by micro-batch, so one
-that is replayed after a failure replaces what it had written, and every
+Offsets are checkpointed.  Both tables of a micro-batch count from the same
+moment, and one that is replayed after a failure is stored once, so every
 message ends in exactly one table, once.
 """
 
@@ -10,29 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.sources.results import QUARANTINE_SCHEMA, ResultStore
+from trendlens.schemas import VIDEO_RECORD
+from trendlens.sources.segments import SegmentStore, Table
 from trendlens.sources.tables import stream_location
 from trendlens.sources.topic import parse_payload, read_topic_stream, record_fields
 
-RECORDS_SCHEMA = (
-    "topic_partition int, msg_offset bigint, ts timestamp, video_id string, title string, published_at timestamp, "
-    "channel string, description string, hashtags array<string>, category string, views bigint, likes bigint, "
-    "comments bigint, epoch bigint"
-)
+QUARANTINE = "topic_partition int, msg_offset bigint, ts timestamp, payload string, reason string"
+PLACE = ("topic_partition", "msg_offset")
 
 
-def store_decoded(store: ResultStore, messages: DataFrame, epoch: int) -> None:
+def decoded_store(spark: SparkSession, root: str) -> SegmentStore:
+    tables = {"records": Table(VIDEO_RECORD, order=PLACE), "quarantine": Table(QUARANTINE, order=PLACE)}
+    return SegmentStore(spark, root, tables, lambda facts: {"epoch": max(f["epoch"] for f in facts)})
+
+
+def store_decoded(store: SegmentStore, messages: DataFrame, epoch: int) -> None:
     """Decode one micro-batch once and write its records and its undecodable messages."""
-    place = ["topic_partition", "msg_offset", "ts"]
+    if any(s.facts["epoch"] >= epoch for s in store.segments()):
+        return
     fields = record_fields()
     parsed = parse_payload(messages).select(
-        "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), "reason", "payload",
+        *PLACE, F.col("sent_at").alias("ts"), "reason", "payload",
         *[F.when(F.col("reason").isNull(), column).alias(name) for name, column in fields.items()],
-        F.lit(epoch).cast("bigint").alias("epoch"),
     ).persist()
     try:
-        store.write("records", parsed.where("reason IS NULL").select(*place, *fields, "epoch"), ("epoch",))
-        store.write("quarantine", parsed.where("reason IS NOT NULL").select(*place, "payload", "reason", "epoch"), ("epoch",))
+        store.commit(
+            {"records": parsed.where("reason IS NULL"), "quarantine": parsed.where("reason IS NOT NULL")}, facts={"epoch": epoch})
     finally:
         parsed.unpersist()
 
@@ -44,14 +47,12 @@ def decode_topic_stream(spark: SparkSession, source: str, store_root: str, check
     Running it again with the same store and checkpoint adds only new messages.
     """
     source, located = stream_location(spark, source)
-    store = ResultStore(spark, store_root)
+    store = decoded_store(spark, store_root)
     query = (
         read_topic_stream(spark, source, options=located | (options or {})).writeStream
         .foreachBatch(lambda df, epoch: store_decoded(store, df, epoch))
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    records = store.read("records", RECORDS_SCHEMA).drop("epoch")
-    bad = store.read("quarantine", QUARANTINE_SCHEMA).drop("epoch")
-    both = records.unionByName(bad, allowMissingColumns=True)
+    both = store.read("records").unionByName(store.read("quarantine"), allowMissingColumns=True)
     return both.select("topic_partition", "msg_offset", "ts", "reason", "payload", *record_fields())

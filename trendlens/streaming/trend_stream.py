@@ -1,158 +1,157 @@
 """The consumer job as a Structured Streaming query.
 
-Every micro-batch is decoded once and added to a log in the result store.
+Every micro-batch is decoded once and added to the log in the job's store.
 The batches of 25 that it completes are then computed from that log with the
-same operators that work on the whole topic, and stored:
-
-* ``messages`` holds the decoded messages in folders by offset, so a batch that
-  began in an earlier micro-batch is read back whole;
-* ``counters`` holds the records' counters in folders by hour, so trailing
-  totals read the two hours that a window can touch, however old they are;
-* ``progress`` has one row per topic partition with the last offset seen.
+same operators that work on the whole topic, and stored.  The store's
+manifest says which offsets and which hours on the clock each part of the log
+holds, so only the parts that a batch or its trailing hour needs are read,
+however old the log is.
 
 Messages may arrive in any order and offsets may start anywhere or have gaps.
 When a message comes late, the batches from its own one on are computed again
 and replace what was stored, so the stored tables always equal the operators'
 results over all messages so far.
 
-A micro-batch that fails (a failed write included) is not committed and is
-replayed with the same input.  Everything it writes lies in folders of its
-micro-batch or of its batches, which the replay replaces.  A store belongs to
-one checkpoint: start both anew or keep both.
+A micro-batch counts once its manifest is written.  One that fails before is
+replayed with the same input and writes its files again; one that is replayed
+afterwards is passed over.  A store belongs to one checkpoint: start both anew
+or keep both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trendlens.operators import rankings
-from trendlens.operators.batches import BATCH_SIZE, batch_ends, batch_of, with_batch_id
-from trendlens.operators.windows import HOUR, METRICS, sliding_totals
-from trendlens.sources.results import ResultStore
+from trendlens.operators.batches import BATCH_SIZE, batch_ends, with_batch_id
+from trendlens.operators.windows import HOUR, METRICS, category_sliding_totals, sliding_totals
+from trendlens.sources.results import ResultStore, merged_facts
 from trendlens.sources.tables import stream_location
 from trendlens.sources.topic import parse_payload, read_topic_stream, record_fields
 
 RECORD_FIELDS = ["video_id", "title", "category", "likes", "views", "comments", "hashtags"]
-# Batches per folder of the message log.
-BLOCK = 10_000
-
-MESSAGES = (
-    "topic_partition int, msg_offset bigint, sent_at timestamp, reason string, payload string, video_id string, "
-    "title string, category string, likes bigint, views bigint, comments bigint, hashtags array<string>, "
-    "epoch bigint, block bigint"
-)
-COUNTERS = (
-    "topic_partition int, msg_offset bigint, ts timestamp, views bigint, likes bigint, comments bigint, "
-    "epoch bigint, hour bigint"
-)
-PROGRESS = "topic_partition int, first_batch bigint, last_offset bigint, epoch bigint"
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """Every message with the record fields the results use, or its payload and the reason it has none."""
     fields = record_fields()
     ok = F.col("reason").isNull()
+    version = F.col("version") if "version" in messages.columns else F.lit(0)
     return parse_payload(messages).select(
-        "topic_partition", "msg_offset", "sent_at", "reason", F.when(~ok, F.col("payload")).alias("payload"),
-        *[F.when(ok, fields[name]).alias(name) for name in RECORD_FIELDS],
+        "topic_partition", "msg_offset", "sent_at", version.cast("bigint").alias("version"), "reason",
+        F.when(~ok, F.col("payload")).alias("payload"), *[F.when(ok, fields[name]).alias(name) for name in RECORD_FIELDS],
     )
 
 
-def log_messages(store: ResultStore, messages: DataFrame, epoch: int, size: int, seconds: int) -> None:
-    """Add one micro-batch to the log: its messages, its counters and how far each partition has come."""
-    number = F.lit(epoch).cast("bigint").alias("epoch")
-    block = batch_of("msg_offset", size * BLOCK).alias("block")
-    store.write("messages", decoded(messages).select("*", number, block), ("epoch", "block"))
-    new = store.read("messages", MESSAGES).where(F.col("epoch") == epoch)
-    counters = new.where(F.col("reason").isNull()).select(
-        "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), *METRICS, "epoch",
-        F.floor(F.unix_seconds("sent_at") / F.lit(seconds)).alias("hour"))
-    store.write("counters", counters.repartition("hour"), ("epoch", "hour"))
-
-    before = store.read("progress", PROGRESS).where(F.col("epoch") == epoch - 1).select(
-        "topic_partition", F.col("last_offset").alias("known"))
-    seen = new.groupBy("topic_partition").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
-    progress = before.join(seen, "topic_partition", "full_outer").select(
-        "topic_partition",
-        F.least(batch_of("first", size), batch_of(F.col("known") + 1, size)).alias("first_batch"),
-        F.greatest("known", "last").alias("last_offset"), number)
-    store.write("progress", progress.coalesce(1), ("epoch",))
-
-
-def changed_batches(store: ResultStore, epoch: int, size: int) -> DataFrame:
-    """Logged messages, with ``batch_id``, of the complete batches whose results a micro-batch makes or changes."""
-    spans = store.read("progress", PROGRESS).where(F.col("epoch") == epoch).select(
-        "topic_partition", "first_batch", (batch_of(F.col("last_offset") + 1, size) - 1).alias("last_batch"),
-    ).where("first_batch <= last_batch")
-    blocks = F.sequence(batch_of("first_batch", BLOCK), batch_of("last_batch", BLOCK))
-    log = with_batch_id(store.read("messages", MESSAGES), size)
-    return log.join(spans.withColumn("block", F.explode(blocks)), ["topic_partition", "block"]).where(
-        F.col("batch_id").between(F.col("first_batch"), F.col("last_batch"))).drop("first_batch", "last_batch")
-
-
-def trailing_totals(store: ResultStore, messages: DataFrame, size: int, seconds: int) -> DataFrame:
-    """Exact trailing totals of the batches in ``messages``, from the logged counters of their hours."""
-    hour = F.floor(F.col("now") / F.lit(seconds))
-    # One row per hour on the clock, so this side stays small.
-    hours = batch_ends(messages, size).select(F.explode(F.array(hour, hour - 1)).alias("hour")).distinct()
-    counters = store.read("counters", COUNTERS).join(F.broadcast(hours), "hour", "left_semi")
-    return sliding_totals(counters, messages, seconds, size)
+def newest_versions(log: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """One row for each offset: the one its publisher wrote last."""
+    w = Window.partitionBy(*by, "msg_offset").orderBy(F.col("version").desc())
+    return log.withColumn("_place", F.row_number().over(w)).where("_place = 1").drop("_place")
+
+
+def hour_of(seconds: F.Column, length: int) -> F.Column:
+    return F.floor(seconds / F.lit(length))
+
+
+def held(new: DataFrame, epoch: int, seconds: int) -> dict:
+    """The offsets and hours of one micro-batch: one row for each topic partition comes to the driver."""
+    hour = hour_of(F.unix_seconds("sent_at"), seconds)
+    rows = new.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset"), F.min(hour), F.max(hour)).collect()
+    hours = [h for r in rows for h in (r[3], r[4]) if h is not None]
+    return {"epoch": epoch, "offsets": [[*r[:3]] for r in rows], "hours": [min(hours), max(hours)] if hours else []}
+
+
+def batches_to_store(known: dict, new: dict, size: int) -> list[tuple[int, int, int]]:
+    """(partition, first, last) complete batch whose results a micro-batch makes or changes."""
+    last_known = {p: last for p, _, last in known["offsets"]}
+    spans = []
+    for partition, first, last in new["offsets"]:
+        before = last_known.get(partition)
+        start = first // size if before is None else min(first, before + 1) // size
+        end = (max(last, last if before is None else before) + 1) // size - 1
+        if start <= end:
+            spans.append((partition, start, end))
+    return spans
 
 
 def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int = BATCH_SIZE, seconds: int = HOUR,
-                  before_write: Callable[[int, str], None] | None = None) -> None:
+                  by_category: bool = False, before_write: Callable[[int, str], None] | None = None) -> None:
     """Log one micro-batch of topic messages and store the results of the batches it completes or changes.
 
-    The result tables are written at the same time.  Any failed write fails
-    the micro-batch, which is then replayed.
+    A publisher that corrects its topic writes offsets again with a higher
+    ``version``, which then counts.  ``by_category`` also stores the trailing
+    totals of every category.
     """
-    log_messages(store, messages, epoch, size, seconds)
-    changed = changed_batches(store, epoch, size).repartition("topic_partition", "batch_id").persist()
+    segments = store.segments()
+    known = merged_facts([s.facts for s in segments])
+    if epoch <= known["epoch"]:
+        return
+    corrected = "version" in messages.columns
+    new = store.write("messages", decoded(messages), store.next_number())
+    facts = held(new, epoch, seconds)
+    spans = batches_to_store(known, facts, size)
+
+    def logged(wanted: Callable[[dict], bool]) -> DataFrame:
+        return store.read("messages", [s for s in segments if "messages" in s.tables and wanted(s.facts)]).unionByName(new)
+
+    starts = {p: first * size for p, first, _ in spans}
+    log = with_batch_id(logged(lambda f: any(last >= starts.get(p, last + 1) for p, _, last in f["offsets"])), size)
+    spanned = store.spark.createDataFrame(spans, "topic_partition int, first_batch bigint, last_batch bigint")
+    log = log.where(F.col("msg_offset") >= min(starts.values(), default=0)).join(F.broadcast(spanned), "topic_partition")
+    changed = log.where(F.col("batch_id").between(F.col("first_batch"), F.col("last_batch"))).drop("first_batch", "last_batch")
+    changed = changed.repartition("topic_partition", "batch_id")
+    changed = (newest_versions(changed, rankings.BATCH_SCOPE) if corrected else changed).persist()
     try:
-        changed.count()
         records = changed.where(F.col("reason").isNull())
-        bad = store.read("messages", MESSAGES).where((F.col("epoch") == epoch) & F.col("reason").isNotNull())
+        # One row per hour on the clock, so this stays small.
+        hour = hour_of(F.col("now"), seconds)
+        hours = [r.hour for r in batch_ends(changed, size).select(F.explode(F.array(hour, hour - 1)).alias("hour")).distinct().collect()]
         results = {
-            "sliding_window_metrics": trailing_totals(store, changed, size, seconds),
             "top_videos_by_likes": rankings.top_videos_by_likes(records),
             "top_videos_by_views": rankings.top_videos_by_views(records),
             "top_categories": rankings.top_categories(records),
             "top_hashtags": rankings.first_hashtags(records),
-            "quarantine": bad.select(
-                "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), "payload", "reason", "epoch"),
         }
-
-        def write(name: str) -> None:
-            if before_write is not None:
-                before_write(epoch, name)
-            store.write(name, results[name], ("epoch",) if name == "quarantine" else rankings.BATCH_SCOPE)
-
-        with ThreadPoolExecutor(max_workers=len(results)) as pool:
-            list(pool.map(write, results))
+        first, last = min(hours, default=0), max(hours, default=-1)
+        recent = logged(lambda f: bool(f["hours"]) and f["hours"][0] <= last and f["hours"][1] >= first)
+        sent = F.col("sent_at")
+        recent = recent.where((sent >= F.timestamp_seconds(F.lit(first * seconds))) & (sent < F.timestamp_seconds(F.lit((last + 1) * seconds))))
+        recent = newest_versions(recent, ("topic_partition",)) if corrected else recent
+        counters = recent.where(F.col("reason").isNull() & hour_of(F.unix_seconds("sent_at"), seconds).isin(hours)).select(
+            "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), "category", *METRICS)
+        results["sliding_window_metrics"] = sliding_totals(counters, changed, seconds, size)
+        if by_category:
+            results["category_windows"] = category_sliding_totals(counters, changed, seconds, size)
+        store.commit(
+            results, written=["messages"], ranges=spans, facts=facts,
+            before_write=None if before_write is None else lambda table: before_write(epoch, table),
+        )
     finally:
         changed.unpersist()
 
 
 def logged_topic(store: ResultStore) -> tuple[DataFrame, DataFrame]:
     """(records, messages) that the stream has logged so far, for operators that work on the whole topic."""
-    return store.read("counters", COUNTERS), store.read("messages", MESSAGES)
+    messages = store.read("messages")
+    return messages.where(F.col("reason").isNull()).withColumn("ts", F.col("sent_at")), messages
 
 
 def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkpoint: str,
                        fmt: str = "parquet", options: dict[str, str] | None = None,
                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                       size: int = BATCH_SIZE, window: int = HOUR,
+                       size: int = BATCH_SIZE, window: int = HOUR, by_category: bool = False, corrected: bool = False,
                        before_write: Callable[[int, str], None] | None = None) -> StreamingQuery:
     """Start the consumer job; returns the running query.
 
     ``source`` is a folder of landed topic files (``fmt='parquet'``) or, with
-    ``fmt='kafka'``, ignored in favour of ``options``.  ``before_write`` is
-    called as ``before_write(epoch, table)`` before each result is stored.
+    ``fmt='kafka'``, ignored in favour of ``options``.  ``corrected`` says that
+    the folder's publisher can write an offset again with a higher ``version``.
+    ``before_write`` is called as ``before_write(epoch, table)`` before each
+    result is stored.
     """
     opts = dict(options or {})
     if fmt != "kafka":
@@ -163,9 +162,9 @@ def start_trend_stream(spark: SparkSession, source: str, store_root: str, checkp
     store = ResultStore(spark, store_root)
 
     def sink(df: DataFrame, epoch: int) -> None:
-        store_batches(store, df, epoch, size, window, before_write)
+        store_batches(store, df, epoch, size, window, by_category, before_write)
 
-    messages = read_topic_stream(spark, source, fmt, opts)
+    messages = read_topic_stream(spark, source, fmt, opts, corrected)
     writer = messages.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
