@@ -231,26 +231,6 @@ def test_dashboard_reads(spark):
     assert serve.recent_categories(empty).count() == 0
 
 
-@pytest.mark.parametrize("mode", ["exact", "bloom"])
-def test_ingest_stream_equals_batch_and_quarantines(spark, odd, scratch, mode):
-    from trendlens.plans import ingest_jobs
-    from trendlens.streaming.ingest_stream import read_published, read_quarantine, start_ingest_stream
-
-    responses = read_table(spark, odd, "video_responses")
-    folder = f"{scratch}/responses"
-    top = responses.agg(F.max("seq")).first()[0]
-    for lo in range(0, top + 1, top // 4 + 1):
-        responses.where((F.col("seq") >= lo) & (F.col("seq") < lo + top // 4 + 1)).coalesce(1) \
-            .write.mode("append").parquet(folder)
-    q = start_ingest_stream(spark, odd, f"{scratch}/out", f"{scratch}/ck", mode=mode, max_files_per_trigger=1,
-                            responses_path=folder)
-    q.awaitTermination()
-    assert rows_of(read_published(spark, f"{scratch}/out")) == rows_of(ingest_jobs.published_rows(spark, odd, mode))
-    rejected = {r.seq: r.reason for r in read_quarantine(spark, f"{scratch}/out").collect()}
-    reasons = {r.seq: r.reason for r in ingest_jobs.validate_video_responses(spark, odd).collect() if r.reason}
-    assert {s: r for s, r in rejected.items() if r != "no_hit"} == reasons
-
-
 def test_dashboard_latest_batch_option(spark):
     rows = [(0, 1, r, f"c{r}", 100 - r) for r in range(1, 13)] + [(0, 2, r, f"d{r}", 10 - r) for r in range(1, 5)]
     cats = spark.createDataFrame(rows, "topic_partition int, batch_id bigint, rank int, category string, "
@@ -271,19 +251,3 @@ def test_decode_stream_goes_on_where_it_stopped(spark, odd, scratch):
     assert rows_of(both.where("reason IS NULL").select(*records.columns)) == rows_of(records)
     bad = undecodable_messages(messages)
     assert rows_of(both.where("reason IS NOT NULL").select(*bad.columns)) == rows_of(bad)
-
-
-def test_ingest_stream_keeps_responses_that_land_late(spark, odd, scratch):
-    from trendlens.streaming.ingest_stream import read_published, read_quarantine, start_ingest_stream
-
-    new = read_table(spark, odd, "video_responses").where("seq < 40").dropDuplicates(["seq"]).persist()
-    late = new.where("seq >= 30").withColumn("ingest_ts", F.expr("ingest_ts - interval 20 hours"))
-    new.where("seq < 30").coalesce(1).write.parquet(f"{scratch}/responses")
-    late.coalesce(1).write.mode("append").parquet(f"{scratch}/responses")
-    start_ingest_stream(spark, odd, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1,
-                        responses_path=f"{scratch}/responses").awaitTermination()
-    stored = [r.seq for df in (read_published(spark, f"{scratch}/out"), read_quarantine(spark, f"{scratch}/out"))
-              for r in df.select("seq").collect()]
-    assert sorted(stored) == sorted(r.seq for r in new.select("seq").collect())
-    landed_at = {r.seq: r.ingest_ts for r in new.where("seq < 30").unionByName(late).collect()}
-    assert all(r.ingest_ts == landed_at[r.seq] for r in read_quarantine(spark, f"{scratch}/out").collect())

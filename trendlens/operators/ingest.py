@@ -117,6 +117,22 @@ def hits_without_details(hits: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def ingest_outcomes(hits: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per UTC day of the poll: what became of its video hits, as counts and shares.
+
+    A hit is ``published`` when any of its responses is usable, else it has
+    the reason of its last response, or ``no_response``.  Only one small row
+    per response meets the hits.
+    """
+    reasons = rejection_reason(responses).groupBy("poll_id", F.col("requested_id").alias("video_id")).agg(
+        F.max(F.col("reason").isNull()).alias("usable"), F.max_by("reason", "seq").alias("reason"))
+    asked = hits.select("poll_id", "video_id", F.date_from_unix_date(F.floor(F.unix_seconds("polled_at") / 86_400).cast("int")).alias("day"))
+    outcome = F.when(F.col("usable"), "published").otherwise(F.coalesce("reason", F.lit("no_response")))
+    counts = asked.dropDuplicates(["poll_id", "video_id"]).join(reasons, ["poll_id", "video_id"], "left").groupBy(
+        "day", outcome.alias("outcome")).agg(F.count("*").alias("hits"))
+    return counts.withColumn("share", F.col("hits") / F.sum("hits").over(Window.partitionBy("day")))
+
+
 def with_category_names(responses: DataFrame, categories: DataFrame, region: str = "US") -> DataFrame:
     """Add ``category``: the region's name for the exact id, 'Unknown' when the id
     is null or unlisted, null when the listed title is null.
@@ -154,7 +170,7 @@ def first_sightings(tagged: DataFrame) -> DataFrame:
     ).select("tag", F.col("first.seq").alias("seq"), F.col("first.pos").alias("pos"))
 
 
-def _regroup(kept: DataFrame, tagged: DataFrame) -> DataFrame:
+def with_kept_tags(kept: DataFrame, tagged: DataFrame) -> DataFrame:
     """Rebuild each row's tag list from the kept (seq, pos, tag) occurrences."""
     lists = kept.groupBy("seq").agg(
         F.sort_array(F.collect_list(F.struct("pos", "tag"))).alias("_kept")
@@ -171,7 +187,7 @@ def first_seen_hashtags(tagged: DataFrame) -> DataFrame:
     Tags compare as exact strings.  Every row is kept, possibly with [];
     the result does not depend on partitioning.
     """
-    return _regroup(first_sightings(tagged), tagged)
+    return with_kept_tags(first_sightings(tagged), tagged)
 
 
 def bloom_parameters(capacity: int = 10_000, error_rate: float = 0.001) -> tuple[int, int]:
@@ -210,7 +226,7 @@ def bloom_first_seen(tagged: DataFrame, capacity: int = 10_000, error_rate: floa
     )
     earliest = per_bit.groupBy("bit").agg(F.min(F.struct("seq", "pos", "tag")).alias("e"))
     kept = earliest.select("e.seq", "e.pos", "e.tag").distinct()
-    return _regroup(kept, tagged)
+    return with_kept_tags(kept, tagged)
 
 
 def hashtag_first_sightings(tagged: DataFrame) -> DataFrame:

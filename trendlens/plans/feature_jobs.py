@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.operators import explain, noise, similarity
+from trendlens.operators import explain, noise, related, scoring, similarity
 from trendlens.plans.topic_jobs import batch_records
-from trendlens.session import checkpoint_root, new_work_dir
+from trendlens.session import checkpoint_root, new_work_dir, stored
+from trendlens.sources import topic
 from trendlens.sources.tables import read_table
 
 SEED = 42
@@ -177,3 +178,27 @@ def explain_batch_random_labels(spark: SparkSession, tables_dir: str) -> DataFra
     labelled = explain.random_labels(_tfidf(spark, tables_dir), seed=SEED)
     return explain.explain_batches(labelled)
 
+
+def _counted_videos(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All videos on the topic with their tags counted by bucket and their latest label, and those with a label."""
+    videos = related.video_hashtags(topic.decode_messages(topic.read_topic(spark, tables_dir)))
+    labels = explain.latest_labels(read_table(spark, tables_dir, "video_labels"))
+    counted = stored(scoring.bucket_counts(videos).join(labels, "video_id", "left").select("video_id", "label", "tags", "counts"), "counted-videos")
+    return counted, counted.where(F.col("label").isNotNull())
+
+
+def predict_trending_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every video on the topic is to trend, by a stored model of the labelled ones."""
+    videos, labelled = _counted_videos(spark, tables_dir)
+    models = scoring.ModelTable(spark, new_work_dir(spark, "trend-model"))
+    model = scoring.fit_model(labelled, scoring.bucket_rarity(videos))
+    if model is None:
+        return videos.limit(0).select("video_id", "label", F.lit(0.0).alias("probability"))
+    models.save(model)
+    return videos.select("video_id", "label", scoring.probability(models.load()).alias("probability"))
+
+
+def evaluate_trend_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-fold cross-validation of the video classifier, next to always guessing the base rate."""
+    videos, labelled = _counted_videos(spark, tables_dir)
+    return scoring.cross_validated(labelled, scoring.bucket_rarity(videos))

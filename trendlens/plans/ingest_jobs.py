@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from trendlens.functions.hashtags import extract_hashtags as extract_hashtags_of
 from trendlens.operators import ingest
 from trendlens.sources import landed
-from trendlens.sources.sinks import encode_messages
-from trendlens.sources.tables import read_table
+from trendlens.sources.sinks import encode_messages, write_messages
+from trendlens.sources.tables import read_table, table_path
 from trendlens.session import new_work_dir
-from trendlens.streaming.ingest_stream import read_published, start_ingest_stream
+from trendlens.streaming import ingest_stream
 
 PUBLISHED_COLUMNS = [
     "seq", "video_id", "title", "published_at", "channel", "description", "hashtags",
@@ -46,7 +46,8 @@ def scan_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_video_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every distinct response, null when usable or the reason it is not."""
+    """For every distinct response, null when usable or the reason it is not; unusable ones are written whole to a quarantine."""
+    quarantine_responses(spark, tables_dir, new_work_dir(spark, "quarantine"))
     return ingest.validate_responses(_responses(spark, tables_dir))
 
 
@@ -76,6 +77,11 @@ def hits_without_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.hits_without_details(_hits(spark, tables_dir), responses)
 
 
+def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many polled videos were published, rejected for which reason, or never answered."""
+    return ingest.ingest_outcomes(_hits(spark, tables_dir), _responses(spark, tables_dir))
+
+
 def attach_category_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The US category name of every response with a snippet."""
     return ingest.attach_category_names(_responses(spark, tables_dir), _categories(spark, tables_dir))
@@ -124,28 +130,36 @@ def published_rows(spark: SparkSession, tables_dir: str, first_seen: str = "exac
     return kept.select(*PUBLISHED_COLUMNS)
 
 
-def run_ingest_stream(spark: SparkSession, tables_dir: str, mode: str) -> str:
-    """Run the streaming ingest job over the landed responses; returns its output folder."""
-    work = new_work_dir(spark, f"ingest-{mode}")
-    query = start_ingest_stream(spark, tables_dir, f"{work}/out", f"{work}/checkpoint", mode=mode)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return f"{work}/out"
+def run_ingest(spark: SparkSession, tables_dir: str, root: str, responses: str | None = None, **kwargs) -> ingest_stream.IngestStore:
+    """Run the streaming ingest job for polled hits; going on with the same ``root`` adds only what is new."""
+    return ingest_stream.run_ingest_stream(
+        spark, responses or table_path(tables_dir, "video_responses"), root, _categories(spark, tables_dir), _hits(spark, tables_dir), **kwargs)
 
 
 def publish_video_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest job run as a stream: published rows with exact first-seen hashtags.
 
-    Its messages are written one JSON object per line, and rejected responses
-    go whole, with their reason, to a quarantine table.
+    Its messages are on the job's topic, and rejected responses lie whole,
+    with their reason, in its quarantine.
     """
-    return read_published(spark, run_ingest_stream(spark, tables_dir, "exact"))
+    return run_ingest(spark, tables_dir, new_work_dir(spark, "ingest")).rows().select(*PUBLISHED_COLUMNS)
 
 
 def publish_video_messages_bloom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ingest job run as a stream with the Bloom-filter first-seen test."""
-    return read_published(spark, run_ingest_stream(spark, tables_dir, "bloom"))
+    return run_ingest(spark, tables_dir, new_work_dir(spark, "ingest-bloom"), mode="bloom").rows().select(*PUBLISHED_COLUMNS)
+
+
+def publish_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The responses that the ingest job rejected, whole as they landed, with the reason."""
+    return run_ingest(spark, tables_dir, new_work_dir(spark, "ingest-quarantine")).quarantine()
+
+
+def streaming_first_seen_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid response, read as a stream, with each tag kept only where it is first seen."""
+    store = ingest_stream.run_ingest_stream(
+        spark, table_path(tables_dir, "video_responses"), new_work_dir(spark, "first-seen"), _categories(spark, tables_dir))
+    return store.rows().select("seq", "video_id", "hashtags")
 
 
 def quarantine_responses(spark: SparkSession, tables_dir: str, target: str) -> None:
@@ -155,5 +169,7 @@ def quarantine_responses(spark: SparkSession, tables_dir: str, target: str) -> N
 
 
 def encode_video_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The published rows encoded as the topic's JSON messages: (seq, payload)."""
-    return encode_messages(published_rows(spark, tables_dir, "exact"))
+    """The published rows written as the topic's JSON messages, one line each: (seq, payload)."""
+    encoded = encode_messages(published_rows(spark, tables_dir, "exact"))
+    write_messages(encoded, new_work_dir(spark, "messages"))
+    return encoded

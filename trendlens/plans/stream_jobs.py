@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.operators import batches, serve
+from trendlens.operators.batches import BATCH_SIZE
 from trendlens.operators.snapshots import SnapshotTable
 from trendlens.schemas import RESULT_NAMES
 from trendlens.session import new_work_dir
 from trendlens.sources import topic
 from trendlens.sources.results import ResultStore
 from trendlens.sources.tables import table_path
+from trendlens.plans.ingest_jobs import run_ingest
 from trendlens.streaming import decode_stream, event_time
+from trendlens.streaming.ingest_stream import read_published_topic
 from trendlens.streaming.trend_stream import run_trend_stream as run_consumer
 
 _stores: dict[tuple[str, str], str] = {}
@@ -98,6 +101,38 @@ def category_sliding_totals_stream(spark: SparkSession, tables_dir: str) -> Data
     return run_consumer(spark, path, f"{work}/store", f"{work}/checkpoint", by_category=True).read("category_windows")
 
 
+def trends_of_published(spark: SparkSession, tables_dir: str, root: str, responses: str | None = None) -> DataFrame:
+    """Publish what has landed, consume the topic in batches of 25 and report each batch.
+
+    ``root`` keeps both jobs' checkpoints, stores and the topic.  A later run
+    with more responses publishes only those and stores the batches they
+    change again; a run without new ones changes nothing.
+    """
+    run_ingest(spark, tables_dir, f"{root}/ingest", responses)
+    topic_dir = f"{root}/ingest/topic"
+    store = run_consumer(spark, topic_dir, f"{root}/trends/store", f"{root}/trends/checkpoint", corrected=True)
+
+    def leader(name: str, column: str) -> DataFrame:
+        return store.read(name).where(F.col("rank") == 1).select("batch_id", F.col(column).alias(f"top_{column}"))
+
+    tags = store.read("top_hashtags").groupBy("batch_id").agg(F.sort_array(F.collect_list(F.struct("rank", "hashtag"))).alias("tags"))
+    ends = read_published_topic(spark, topic_dir).where(F.col("msg_offset") % BATCH_SIZE == BATCH_SIZE - 1)
+    return (
+        store.read("sliding_window_metrics")
+        .join(ends.select(F.floor(F.col("msg_offset") / BATCH_SIZE).alias("batch_id"), F.col("seq").alias("last_seq")), "batch_id")
+        .join(leader("top_categories", "category"), "batch_id", "left")
+        .join(leader("top_videos_by_likes", "title"), "batch_id", "left")
+        .join(tags, "batch_id", "left")
+        .select("batch_id", "last_seq", "total_views", "total_likes", "total_comments", "top_category", "top_title",
+                F.coalesce(F.col("tags.hashtag"), F.array().cast("array<string>")).alias("hashtags"))
+    )
+
+
+def trends_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole service: landed responses published to a topic, consumed again, and each batch's trends."""
+    return trends_of_published(spark, tables_dir, new_work_dir(spark, "trend-service"))
+
+
 def latest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest stored sliding-window totals per partition (the metric tiles)."""
     return serve.latest_metrics(consumer_store(spark, tables_dir).newest("sliding_window_metrics", 1))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.hashtags import fill_empty_hashtags as fill_empty
-from trendlens.operators import batches, hashtags, rankings, windows
+from trendlens.operators import batches, hashtags, rankings, related, windows
+from trendlens.session import stored
 from trendlens.sources import topic
 
 
@@ -144,3 +145,13 @@ def bucket_sliding_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fastest_growing_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the ten videos that gained the most views."""
     return rankings.fastest_growing_videos(_records(spark, tables_dir))
+
+
+def related_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hashtag, the ten that share the largest part of their videos with it."""
+    return related.related_hashtags(related.video_hashtags(_records(spark, tables_dir)))
+
+
+def similar_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every video, the ten with the most similar hashtags."""
+    return related.similar_videos(stored(related.video_hashtags(_records(spark, tables_dir)), "video-hashtags"))

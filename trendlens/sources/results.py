@@ -26,7 +26,7 @@ CATEGORY_WINDOWS = (
 
 
 def merged_facts(facts: list[dict]) -> dict:
-    """The last micro-batch of the stream, and the offsets by partition and the hours on the clock, that several segments hold."""
+    """What several segments hold: the last micro-batch, offsets by partition, hours on the clock, and where a publisher corrected its topic."""
     offsets: dict[int, list[int]] = {}
     for partition, first, last in (o for f in facts for o in f.get("offsets", [])):
         known = offsets.setdefault(partition, [first, last])
@@ -36,9 +36,15 @@ def merged_facts(facts: list[dict]) -> dict:
         "epoch": max((f["epoch"] for f in facts if "epoch" in f), default=-1),
         "offsets": [[p, *o] for p, o in offsets.items()],
         "hours": [min(hours), max(hours)] if hours else [],
+        "corrections": lasting([c for f in facts for c in f.get("corrections", [])]),
     }
 
 
+def lasting(corrections: list[list[int]]) -> list[list[int]]:
+    """(partition, version, first offset) of corrections that no later one covers."""
+    return [c for c in corrections if not any(o[0] == c[0] and o[1] > c[1] and o[2] <= c[2] for o in corrections)]
+
+
 class ResultStore(SegmentStore):
     """The consumer job's messages and results under one root folder."""
 

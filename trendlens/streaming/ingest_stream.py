@@ -1,212 +1,206 @@
 """The ingest job as a Structured Streaming query.
 
 landed detail responses (stream, declared schema) -> flatten and validate ->
-pair with the polls' video hits (stream-static join) -> category names
-(broadcast) -> first-seen state -> ``foreachBatch``: published rows, their
-JSON messages and the quarantine of rejected responses.
-
-First-seen state lives in Spark's checkpointed state store and never
-expires.  In the exact form it is keyed by tag and holds the tag's first
-sighting.  In the Bloom form it is keyed by a shard of the filter's bit
-positions and holds that shard's bits; an occurrence passes when it is the
-first to set one of its bits, which is the sequential filter's rule.  Each
-response also travels through the state step as a stateless row (in one of
-``MARKER_GROUPS`` groups), so responses without new tags are published too.  A response
-landed twice is dropped before that step by a de-duplication on ``seq``,
-whose state keeps every ``seq``, so that no response is lost however late.
-
-Tags are taken in arrival order: micro-batch by micro-batch, and by seq and
-position inside one; this equals the table form when responses land in seq
-order.  Every output of micro-batch ``e`` goes to partition ``epoch=e``,
-so a replayed micro-batch rewrites its own output.
+pair with the polls' video hits -> category names -> store -> topic.
+
+A hashtag belongs to the response with the lowest ``seq`` that has it, however
+late that one lands.  So the job stores, for every tag, its first sighting so
+far, and a later response can only lower it.  The minimum is the same in
+whatever order and portions responses arrive, and merged segments hold one row
+per tag.  The Bloom form keeps the first sighting per bit of the filter
+instead, which takes a fixed amount of space: an occurrence passes a
+sequential filter exactly if it is the first to set one of its bits.
+
+The topic holds one JSON message per published response, with dense offsets in
+the order of ``seq``.  New responses are appended.  Where one lands after
+others with a higher ``seq``, the messages from its place on are written again
+with a higher ``version``, which counts from then on.
+
+Every micro-batch can be replayed: what it stores counts from the moment its
+manifest is written, its messages lie in a folder of its own, and responses
+that are already stored are passed over, copies in later files included.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructType
 
 from trendlens.functions.hashtags import extract_hashtags
 from trendlens.operators import ingest
-from trendlens.schemas import PUBLISHED_MESSAGE, VIDEO_RESPONSES
+from trendlens.schemas import CORRECTED_MESSAGES, PUBLISHED_MESSAGE, VIDEO_RESPONSES
 from trendlens.sources import landed
+from trendlens.sources.segments import Segment, SegmentStore, Table
 from trendlens.sources.sinks import payload_of
-from trendlens.sources.tables import read_table, stream_location, table_path
-
-STEP_OUTPUT = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("pos", T.IntegerType()),
-    T.StructField("tag", T.StringType()),
-    T.StructField("row", T.StringType()),
-])
-
-STEP_STATE = T.StructType([
-    T.StructField("first_seq", T.LongType()),
-    T.StructField("first_pos", T.IntegerType()),
-    T.StructField("bits", T.BinaryType()),
-])
-
-ROW_SCHEMA = T.StructType([f for f in PUBLISHED_MESSAGE.fields if f.name != "hashtags"] + [
-    T.StructField("rejected", T.StringType()),
-    T.StructField("landed", T.StringType()),
-])
-
-# Response rows need no state; they pass the state step in this many groups.
-MARKER_GROUPS = 256
-
-QUARANTINE_SCHEMA = T.StructType([f for f in VIDEO_RESPONSES.fields] + [T.StructField("reason", T.StringType())])
-
-# Rejected responses travel through the state step as JSON, with all digits of their time stamps.
-LANDED_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def _step(bits_per_shard: int, shards: int):
-    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        kind, _ = key
-        rows = pd.concat(list(chunks), ignore_index=True)
-        if kind == "row":
-            yield rows[["kind", "seq", "pos", "tag", "row"]]
-            return
-        rows = rows.drop_duplicates(["seq", "pos"]).sort_values(["seq", "pos"])
-        if kind == "tag":
-            if not state.exists:
-                first = rows.head(1)
-                state.update((int(first["seq"].iloc[0]), int(first["pos"].iloc[0]), None))
-                yield first.assign(kind="keep")[["kind", "seq", "pos", "tag", "row"]]
-            return
-        bits = bytearray(state.get[2]) if state.exists else bytearray((bits_per_shard + 7) // 8)
-        kept = []
-        for seq, pos, tag, bit in zip(rows["seq"], rows["pos"], rows["tag"], rows["bit"]):
-            local = int(bit) // shards
-            byte, mask = local >> 3, 1 << (local & 7)
-            if not bits[byte] & mask:
-                bits[byte] |= mask
-                kept.append((seq, pos, tag))
-        state.update((None, None, bytes(bits)))
-        if kept:
-            out = pd.DataFrame(kept, columns=["seq", "pos", "tag"]).assign(kind="keep", row=None)
-            yield out[["kind", "seq", "pos", "tag", "row"]]
-
-    return step
-
-
-def candidate_rows(responses: DataFrame, hits: DataFrame, categories: DataFrame) -> DataFrame:
-    """Flat responses with their rejection reason, flagged as published when valid and paired."""
+from trendlens.sources.tables import stream_location
+
+PUBLISHED = StructType([*PUBLISHED_MESSAGE.fields]).add("seq", LongType()).add("sent_at", "timestamp")
+QUARANTINE = StructType([*VIDEO_RESPONSES.fields]).add("reason", "string")
+TOPIC = StructType([*CORRECTED_MESSAGES.fields]).add("seq", LongType())
+FIRST = "seq bigint, pos int, tag string"
+# Request numbers per block in which offsets are counted.
+BLOCK = 10_000
+
+
+def first_by(column: str) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the first sighting for each value of a column."""
+    def reduce(sightings: DataFrame) -> DataFrame:
+        first = sightings.groupBy(column).agg(F.min(F.struct("seq", "pos", "tag")).alias("first"))
+        return first.select("first.*", *[column] * (column != "tag"))
+
+    return reduce
+
+
+def newest_facts(facts: list[dict]) -> dict:
+    """The last micro-batch and its lowest published ``seq``, the number of published responses, and the ranges of ``seq``."""
+    def span(name: str) -> list[int]:
+        ranges = [f[name] for f in facts if f[name]]
+        return [min(r[0] for r in ranges), max(r[1] for r in ranges)] if ranges else []
+
+    return facts[-1] | {"n": sum(f["n"] for f in facts), "seqs": span("seqs"), "landed": span("landed")}
+
+
+class IngestStore(SegmentStore):
+    """Published responses with all their tags, rejected ones, and first sightings of tags or of a filter's bits."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, {
+            "published": Table(PUBLISHED, order=("seq",)), "rejected": Table(QUARANTINE, order=("seq",)),
+            "sightings": Table(FIRST, reduce=first_by("tag")), "bits": Table(f"{FIRST}, bit bigint", reduce=first_by("bit")),
+        }, newest_facts)
+
+    def holding(self, low: int) -> list[Segment]:
+        """Segments with published responses from ``low`` on."""
+        return [s for s in self.segments() if s.facts["seqs"] and s.facts["seqs"][1] >= low]
+
+    def rows(self, low: int | None = None) -> DataFrame:
+        """Published responses (from ``low`` on), each with the tags first seen in it."""
+        published = self.read("published", None if low is None else self.holding(low))
+        bits = any("bits" in s.tables for s in self.segments())
+        first = first_by("bit")(self.read("bits")).drop("bit").distinct() if bits else first_by("tag")(self.read("sightings"))
+        if low is not None:
+            published, first = published.where(F.col("seq") >= low), first.where(F.col("seq") >= low)
+        return ingest.with_kept_tags(first, published)
+
+    def quarantine(self) -> DataFrame:
+        """Rejected responses, whole, with the reason."""
+        return self.read("rejected")
+
+
+def judged_responses(responses: DataFrame, categories: DataFrame, hits: DataFrame | None) -> DataFrame:
+    """Flat responses with their category names and the ``reason`` for rejection; without ``hits``, any valid one is published."""
     judged = ingest.rejection_reason(landed.flat_responses(responses, keep_items=True))
-    paired = judged.join(
-        hits.select("poll_id", "video_id").distinct().withColumnRenamed("video_id", "requested_id")
-        .withColumn("_hit", F.lit(True)),
-        ["poll_id", "requested_id"], "left",
-    )
-    named = ingest.with_category_names(ingest.with_counts(paired), categories)
-    return named.withColumn(
-        "rejected", F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(F.col("_hit").isNull(), F.lit("no_hit"))
-    )
-
-
-def first_seen_step(rows: DataFrame, mode: str = "exact", capacity: int = 10_000, error_rate: float = 0.001,
-                    shards: int = 16) -> DataFrame:
-    """Route published rows' tag occurrences and the rows themselves through the state step."""
-    body = rows.select(
-        "seq", F.to_json(F.struct(
-            "video_id", "title", F.col("published_text").alias("published_at"), "channel",
-            F.coalesce("description", F.lit("")).alias("description"), "category", "views", "likes", "comments",
-            "rejected",
-            F.when(F.col("rejected").isNotNull(), F.to_json(F.struct(*[F.col(c) for c in VIDEO_RESPONSES.fieldNames()]), LANDED_JSON))
-            .alias("landed"),
-        )).alias("row"),
-        F.when(F.col("rejected").isNull(), extract_hashtags("description")).otherwise(
-            F.array().cast("array<string>")).alias("hashtags"),
-    )
-    markers = body.select(F.lit("row").alias("key_kind"), F.pmod(F.col("seq"), F.lit(MARKER_GROUPS)).cast("string").alias("key"),
-                          F.lit("row").alias("kind"), "seq", F.lit(None).cast("int").alias("pos"),
-                          F.lit(None).cast("string").alias("tag"), "row", F.lit(None).cast("bigint").alias("bit"))
-    occ = body.select("seq", F.posexplode("hashtags").alias("pos", "tag"))
-    if mode == "bloom":
-        bits, hashes = ingest.bloom_parameters(capacity, error_rate)
-        occ = occ.select("seq", "pos", "tag",
-                         F.explode(F.array_distinct(ingest.bloom_bits(F.col("tag"), bits, hashes))).alias("bit"))
-        keyed = occ.select(F.lit("shard").alias("key_kind"), F.pmod("bit", F.lit(shards)).cast("string").alias("key"),
-                           F.lit("occ").alias("kind"), "seq", F.col("pos").cast("int"), "tag",
-                           F.lit(None).cast("string").alias("row"), "bit")
-        per_shard = (bits + shards - 1) // shards
-    else:
-        keyed = occ.select(F.lit("tag").alias("key_kind"), F.col("tag").alias("key"), F.lit("occ").alias("kind"),
-                           "seq", F.col("pos").cast("int"), "tag", F.lit(None).cast("string").alias("row"),
-                           F.lit(None).cast("bigint").alias("bit"))
-        per_shard = 0
-    return markers.unionByName(keyed).groupBy("key_kind", "key").applyInPandasWithState(
-        _step(per_shard, shards), STEP_OUTPUT, STEP_STATE, "append", GroupStateTimeout.NoTimeout,
-    )
-
-
-def published_from_step(emitted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(published rows, rejected rows) of one micro-batch of the state step's output."""
-    rows = emitted.where(F.col("kind") == "row").select(
-        "seq", F.from_json("row", ROW_SCHEMA).alias("r")).select("seq", "r.*")
-    kept = emitted.where(F.col("kind") == "keep").select("seq", "pos", "tag").distinct().groupBy("seq").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "tag"))).alias("_k"))
-    published = rows.where(F.col("rejected").isNull()).join(kept, "seq", "left").select(
-        "seq", "video_id", "title", "published_at", "channel", "description",
-        F.coalesce(F.transform("_k", lambda e: e.getField("tag")), F.array().cast("array<string>")).alias("hashtags"),
-        "category", "views", "likes", "comments",
-    )
-    rejected = rows.where(F.col("rejected").isNotNull()).select(
-        F.from_json("landed", VIDEO_RESPONSES, LANDED_JSON).alias("q"), F.col("rejected").alias("reason")).select("q.*", "reason")
-    return published, rejected
-
-
-def _by_epoch(df: DataFrame):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
-
-
-def start_ingest_stream(spark: SparkSession, tables_dir: str, out: str, checkpoint: str, mode: str = "exact",
-                        max_files_per_trigger: int | None = None, capacity: int = 10_000,
-                        error_rate: float = 0.001, responses_path: str | None = None) -> StreamingQuery:
-    """Start the ingest job over the landed responses of ``tables_dir`` (or ``responses_path``).
-
-    Writes ``out/published``, ``out/messages`` (one JSON message per line)
-    and ``out/quarantine``, each partitioned by micro-batch.
+    if hits is not None:
+        asked = hits.select("poll_id", F.col("video_id").alias("requested_id"), F.lit(True).alias("_hit")).distinct()
+        judged = judged.join(asked, ["poll_id", "requested_id"], "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("_hit").isNull(), F.lit("no_hit"))))
+    return ingest.with_category_names(ingest.with_counts(judged), categories)
+
+
+def store_responses(store: IngestStore, responses: DataFrame, epoch: int, categories: DataFrame, hits: DataFrame | None = None,
+                    bloom: tuple[int, int] | None = None, before_write: Callable[[int, str], None] | None = None) -> None:
+    """Store the responses of one micro-batch that are new, and where tags (or bits of the filter) first occur in them."""
+    segments = store.segments()
+    if segments and epoch <= segments[-1].facts["epoch"]:
+        return
+    low, high = responses.agg(F.min("seq"), F.max("seq")).first()
+    near = [s for s in segments if low is not None and s.facts["landed"] and s.facts["landed"][0] <= high and s.facts["landed"][1] >= low]
+    new = responses.dropDuplicates(["seq"])
+    if near:
+        new = new.join(store.read("published", near).select("seq").unionByName(store.read("rejected", near).select("seq")), "seq", "left_anti")
+    judged = judged_responses(new, categories, hits).persist()
+    try:
+        accepted = judged.where(F.col("reason").isNull()).select(
+            "seq", F.col("ingest_ts").alias("sent_at"), "video_id", "title", F.col("published_text").alias("published_at"), "channel",
+            F.coalesce("description", F.lit("")).alias("description"), extract_hashtags("description").alias("hashtags"),
+            "category", "views", "likes", "comments",
+        )
+        accepted = store.write("published", accepted, store.next_number())
+        count = accepted.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+        first = ingest.first_sightings(accepted)
+        if bloom:
+            bits = F.explode(F.array_distinct(ingest.bloom_bits(F.col("tag"), *bloom))).alias("bit")
+            sightings = {"bits": first_by("bit")(first.select("seq", "pos", "tag", bits))}
+        else:
+            sightings = {"sightings": first}
+        store.commit(
+            {"rejected": judged.where(F.col("reason").isNotNull())} | sightings, written=["published"],
+            facts={
+                "epoch": epoch, "landed": [] if low is None else [low, high],
+                "low": count[0], "n": count[2], "seqs": [*count[:2]] if count[2] else [],
+            },
+            before_write=None if before_write is None else lambda table: before_write(epoch, table),
+        )
+    finally:
+        judged.unpersist()
+
+
+def publish(store: IngestStore, topic: str, epoch: int) -> None:
+    """Bring the topic into line with the store after a micro-batch: write its messages from the first changed one on."""
+    low = store.segments()[-1].facts["low"]
+    if low is None:
+        return
+    rows = store.rows(low).withColumn("block", F.floor(F.col("seq") / BLOCK))
+    below = [s for s in store.segments() if s.facts["seqs"] and s.facts["seqs"][1] < low]
+    across = [s for s in store.holding(low) if s.facts["seqs"][0] < low]
+    before = sum(s.facts["n"] for s in below) + (store.read("published", across).where(F.col("seq") < low).count() if across else 0)
+    # A block's first offset is the number of responses before it; there is one row per block.
+    sizes = store.read("published", store.holding(low)).where(F.col("seq") >= low).groupBy(F.floor(F.col("seq") / BLOCK).alias("block")).count()
+    starts = sizes.select("block", (F.sum("count").over(Window.orderBy("block")) - F.col("count") + before).alias("start"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("seq")) - 1
+    rows.join(F.broadcast(starts), "block").select(
+        F.lit(0).alias("topic_partition"), (F.col("start") + place).alias("msg_offset"), "sent_at", payload_of(rows).alias("payload"), "seq",
+    ).write.mode("overwrite").parquet(f"{topic}/version={epoch}")
+
+
+def read_published_topic(spark: SparkSession, topic: str) -> DataFrame:
+    """The messages now on a published topic, each with the ``seq`` of its response.
+
+    A version replaces everything from its first offset on, so one row per
+    version decides which messages count.
     """
-    source, opts = stream_location(spark, responses_path or table_path(tables_dir, "video_responses"))
+    messages = spark.read.schema(TOPIC).parquet(topic)
+    starts = messages.groupBy("version").agg(F.min("msg_offset").alias("start"))
+    later = Window.orderBy(F.col("version").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ends = starts.select("version", F.min("start").over(later).alias("end"))
+    return messages.join(F.broadcast(ends), "version").where("end IS NULL OR msg_offset < end").drop("end")
+
+
+def start_ingest_stream(spark: SparkSession, responses: str, root: str, categories: DataFrame, hits: DataFrame | None = None,
+                        mode: str = "exact", capacity: int = 10_000, error_rate: float = 0.001, max_files_per_trigger: int | None = None,
+                        before_write: Callable[[int, str], None] | None = None) -> StreamingQuery:
+    """Start the ingest job over a folder of landed responses, or go on where it stopped.
+
+    ``root`` holds everything that has to outlast a stop: the checkpoint, the
+    ``store`` and the ``topic``.  ``mode`` is ``exact``, or ``bloom`` for a
+    filter made for ``capacity`` tags at ``error_rate``.  ``before_write`` is
+    called as ``before_write(epoch, table)`` before each table is written.
+    """
+    source, options = stream_location(spark, responses)
     if max_files_per_trigger is not None:
-        opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    store = IngestStore(spark, f"{root}/store")
+    bloom = ingest.bloom_parameters(capacity, error_rate) if mode == "bloom" else None
+
+    def sink(new: DataFrame, epoch: int) -> None:
+        store_responses(store, new, epoch, categories, hits, bloom, before_write)
+        if before_write is not None:
+            before_write(epoch, "topic")
+        publish(store, f"{root}/topic", epoch)
+
     # No watermark: a response counts however late it lands.
-    responses = spark.readStream.schema(VIDEO_RESPONSES).options(**opts).parquet(source).dropDuplicates(["seq"])
-    hits = landed.search_hits(read_table(spark, tables_dir, "search_polls"))
-    categories = landed.scan_categories(read_table(spark, tables_dir, "category_responses"))
-    step = first_seen_step(candidate_rows(responses, hits, categories), mode, capacity, error_rate)
-
-    def sink(df: DataFrame, epoch: int) -> None:
-        df = df.persist()
-        try:
-            published, rejected = published_from_step(df)
-            published = published.withColumn("epoch", F.lit(epoch).cast("bigint")).persist()
-            _by_epoch(published).parquet(f"{out}/published")
-            _by_epoch(published.select(payload_of(published).alias("value"), "epoch")).text(f"{out}/messages")
-            _by_epoch(rejected.withColumn("epoch", F.lit(epoch).cast("bigint"))).parquet(f"{out}/quarantine")
-            published.unpersist()
-        finally:
-            df.unpersist()
-
-    return (step.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType(QUARANTINE_SCHEMA.fields + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{out}/quarantine").drop("epoch")
-
-
-def read_published(spark: SparkSession, out: str) -> DataFrame:
-    schema = T.StructType([T.StructField("seq", T.LongType())] + PUBLISHED_MESSAGE.fields
-                          + [T.StructField("epoch", T.LongType())])
-    return spark.read.schema(schema).parquet(f"{out}/published").drop("epoch")
+    stream = spark.readStream.schema(VIDEO_RESPONSES).options(**options).parquet(source)
+    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+
+
+def run_ingest_stream(spark: SparkSession, responses: str, root: str, categories: DataFrame, hits: DataFrame | None = None, **kwargs) -> IngestStore:
+    """Run the ingest job over everything that has landed and return its store."""
+    query = start_ingest_stream(spark, responses, root, categories, hits, **kwargs)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return IngestStore(spark, f"{root}/store")

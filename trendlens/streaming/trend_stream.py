@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -47,10 +47,23 @@ def decoded(messages: DataFrame) -> DataFrame:
     )
 
 
-def newest_versions(log: DataFrame, by: tuple[str, ...]) -> DataFrame:
-    """One row for each offset: the one its publisher wrote last."""
-    w = Window.partitionBy(*by, "msg_offset").orderBy(F.col("version").desc())
-    return log.withColumn("_place", F.row_number().over(w)).where("_place = 1").drop("_place")
+def corrections(new: DataFrame, known: dict) -> list[list[int]]:
+    """(partition, version, first offset) where a version writes offsets again that were there before it."""
+    last = {p: end for p, _, end in known["offsets"]}
+    found = []
+    versions = new.groupBy("topic_partition", "version").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+    for partition, version, first, end in sorted(map(tuple, versions)):
+        if first <= last.get(partition, -1):
+            found.append([partition, version, first])
+        last[partition] = max(end, last.get(partition, -1))
+    return found
+
+
+def current_messages(log: DataFrame, corrected: list[list[int]], by: tuple[str, ...]) -> DataFrame:
+    """Messages that no later version replaces, each once: a version replaces all offsets from its first one on."""
+    later = log.sparkSession.createDataFrame(corrected, "_partition int, _version bigint, _first bigint")
+    replaced = (F.col("topic_partition") == F.col("_partition")) & (F.col("version") < F.col("_version")) & (F.col("msg_offset") >= F.col("_first"))
+    return log.join(F.broadcast(later), replaced, "left_anti").dropDuplicates([*by, "msg_offset"])
 
 
 def hour_of(seconds: F.Column, length: int) -> F.Column:
@@ -82,8 +95,8 @@ def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int
                   by_category: bool = False, before_write: Callable[[int, str], None] | None = None) -> None:
     """Log one micro-batch of topic messages and store the results of the batches it completes or changes.
 
-    A publisher that corrects its topic writes offsets again with a higher
-    ``version``, which then counts.  ``by_category`` also stores the trailing
+    A publisher that corrects its topic writes it again from some offset on,
+    with a higher ``version``, which then counts.  ``by_category`` also stores the trailing
     totals of every category.
     """
     segments = store.segments()
@@ -94,6 +107,9 @@ def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int
     new = store.write("messages", decoded(messages), store.next_number())
     facts = held(new, epoch, seconds)
     spans = batches_to_store(known, facts, size)
+    if corrected:
+        facts["corrections"] = corrections(new, known)
+        replaced = known["corrections"] + facts["corrections"]
 
     def logged(wanted: Callable[[dict], bool]) -> DataFrame:
         return store.read("messages", [s for s in segments if "messages" in s.tables and wanted(s.facts)]).unionByName(new)
@@ -104,7 +120,7 @@ def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int
     log = log.where(F.col("msg_offset") >= min(starts.values(), default=0)).join(F.broadcast(spanned), "topic_partition")
     changed = log.where(F.col("batch_id").between(F.col("first_batch"), F.col("last_batch"))).drop("first_batch", "last_batch")
     changed = changed.repartition("topic_partition", "batch_id")
-    changed = (newest_versions(changed, rankings.BATCH_SCOPE) if corrected else changed).persist()
+    changed = (current_messages(changed, replaced, rankings.BATCH_SCOPE) if corrected else changed).persist()
     try:
         records = changed.where(F.col("reason").isNull())
         # One row per hour on the clock, so this stays small.
@@ -120,7 +136,7 @@ def store_batches(store: ResultStore, messages: DataFrame, epoch: int, size: int
         recent = logged(lambda f: bool(f["hours"]) and f["hours"][0] <= last and f["hours"][1] >= first)
         sent = F.col("sent_at")
         recent = recent.where((sent >= F.timestamp_seconds(F.lit(first * seconds))) & (sent < F.timestamp_seconds(F.lit((last + 1) * seconds))))
-        recent = newest_versions(recent, ("topic_partition",)) if corrected else recent
+        recent = current_messages(recent, replaced, ("topic_partition",)) if corrected else recent
         counters = recent.where(F.col("reason").isNull() & hour_of(F.unix_seconds("sent_at"), seconds).isin(hours)).select(
             "topic_partition", "msg_offset", F.col("sent_at").alias("ts"), "category", *METRICS)
         results["sliding_window_metrics"] = sliding_totals(counters, changed, seconds, size)
