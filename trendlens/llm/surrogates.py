@@ -6,8 +6,10 @@ gets one surrogate of its own kind, drawn from a keyed hash: letters stay
 letters of their script, digits stay digits, a valid card number stays valid, a
 given name keeps its gender.  Surrogates that meet another part's surrogate or
 a real part are drawn again, so different people stay different and the same
-person stays the same in every document.  Once a form of address has shown a name,
-the document's later mentions of its parts alone are replaced too.
+person stays the same in every document.  Numbers of a fixed length can fill
+their range, which would leave nothing to draw; they are permuted within it
+instead.  Once a form of address or a common given name has shown a name, the
+document's later mentions of its parts alone are replaced too.
 """
 
 from __future__ import annotations
@@ -34,6 +36,23 @@ SCRIPTS = {
     "greek": {"letters": "αβγδεζηθικλμνξοπρστυφχψω", "m": ["γιωργος", "νικος", "πετρος"],
               "f": ["αννα", "ελενη", "μαρια"], "x": ["αλεξης"]},
 }
+# Common given names (male, female) that show a name without a form of address.
+GIVEN_NAMES = {
+    "m": ["Adam", "Ahmed", "Alexander", "Andreas", "Andrew", "Anthony", "Antonio", "Benjamin", "Brian", "Carlos", "Charles", "Christian",
+          "Christopher", "Daniel", "David", "Edward", "Felix", "Fernando", "François", "Frederick", "George", "Hans", "Henry", "James", "Jean",
+          "John", "Jonathan", "Joseph", "José", "Juan", "Jürgen", "Karl", "Kevin", "Klaus", "Luis", "Manuel", "Martin", "Matthew", "Michael",
+          "Michel", "Miguel", "Mohammed", "Nicolas", "Oliver", "Pablo", "Patrick", "Paul", "Pedro", "Peter", "Philippe", "Pierre", "Richard",
+          "Robert", "Samuel", "Stefan", "Steven", "Thomas", "Timothy", "William", "Wolfgang", "Александр", "Алексей", "Дмитрий", "Иван", "Сергей"],
+    "f": ["Alice", "Amanda", "Andrea", "Angela", "Anna", "Barbara", "Brigitte", "Carmen", "Caroline", "Catherine", "Charlotte", "Christine",
+          "Claudia", "Cristina", "Deborah", "Elena", "Elizabeth", "Emily", "Emma", "Fatima", "Françoise", "Hannah", "Helen", "Isabel", "Jennifer",
+          "Jessica", "Julia", "Karen", "Katharina", "Laura", "Linda", "Lucia", "Margaret", "Maria", "Marie", "María", "Martha", "Mary", "Michelle",
+          "Monica", "Monique", "Nathalie", "Nicole", "Olivia", "Patricia", "Petra", "Rachel", "Rebecca", "Sabine", "Sandra", "Sarah", "Sophie",
+          "Stephanie", "Susan", "Teresa", "Ursula", "Victoria", "Анна", "Екатерина", "Елена", "Мария", "Ольга", "Татьяна"],
+}
+# Kinds whose length is fixed, so that a corpus can hold a large part of all there are.
+PERMUTED = ["account", "card", "phone", "ssn"]
+ROUNDS = 6
+_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 _NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L})))+"
 _MENTION = rf"(?<![\p{{L}}\p{{N}}]){_NAME}(?![\p{{L}}\p{{N}}])"
@@ -44,8 +63,8 @@ FORMS = {
     "account": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
     "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}",
-    "name": rf"(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,2}}",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}",
+    "name": rf"(?:(?:{_TITLE})\.?|{_GIVEN}) {_NAME}(?: {_NAME}){{0,2}}",
 }
 # Entities start and end at word ends; the first look-ahead passes over most positions at once.
 ENTITY = r"(?<![\p{L}\p{N}])(?=[\p{L}\p{N}+(._%-])(?:" + "|".join(FORMS.values()) + r")(?![\p{L}\p{N}])"
@@ -73,11 +92,12 @@ def parts(entity: Column) -> Column:
     mailbox, domain = F.substring_index(entity, "@", 1), F.substring_index(entity, "@", -1)
     top = F.concat(F.lit("."), F.substring_index(domain, ".", -1))
     host = F.substring(domain, F.lit(1), F.char_length(domain) - F.char_length(top))
-    title, names = cut(rf"(?:{_TITLE})\.? ")
+    title, names = cut(rf"(?:(?:{_TITLE})\.? )?")
+    words = F.split(names, " ")
     gender = F.lit("x")
     for g in ("m", "f"):
-        gender = F.when(F.rtrim(F.regexp_replace(title, r"\.", "")).isin(TITLES[g]), g).otherwise(gender)
-    words = F.split(names, " ")
+        shown_by = F.when(title == "", words[0].isin(GIVEN_NAMES[g])).otherwise(F.rtrim(F.regexp_replace(title, r"\.", "")).isin(TITLES[g]))
+        gender = F.when(shown_by, g).otherwise(gender)
     named = F.transform(words, lambda w, i: F.array(
         _literal(F.when(i == 0, "").otherwise(" ")),
         _part(F.when(i == F.size(words) - 1, "surname").otherwise(F.concat(F.lit("given-"), gender)), F.lower(w), w, F.lower(w)),
@@ -131,9 +151,55 @@ def _draw(key: str, attempt: int) -> Column:
     )
 
 
+def _permuted(key: str, body: Column) -> Column:
+    """A keyed permutation of all texts with digits and letters in the same places: a Feistel network over their halves."""
+    letters = SCRIPTS["latin"]["letters"]
+
+    def moved(half: Column, other: Column, turn: Column) -> Column:
+        digest = F.sha2(F.concat_ws("\n", F.lit(key), turn.cast("string"), other), 512)
+
+        def step(c: Column, i: Column) -> Column:
+            by = F.conv(F.substring(digest, (i * 5) % 120 + 1, F.lit(5)), 16, 10).cast("int")
+            letter = F.substring(F.lit(letters), F.pmod(F.instr(F.lit(letters), c) - 1 + by, F.lit(26)) + 1, F.lit(1))
+            return F.when(c.rlike("[0-9]"), F.pmod(c.try_cast("int") + by, F.lit(10)).cast("string")).when(c.rlike("[a-z]"), letter).otherwise(c)
+
+        return F.array_join(F.transform(F.split(half, ""), step), "")
+
+    middle = F.floor(F.char_length(body) / 2).cast("int")
+    halves = F.struct(F.substring(body, F.lit(1), middle).alias("a"), F.substring(body, middle + 1, F.char_length(body)).alias("b"))
+    turned = lambda s, turn: F.struct(s["b"].alias("a"), moved(s["a"], s["b"], turn).alias("b"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), halves, turned, lambda s: F.concat(s["a"], s["b"]))
+
+
+def _check_digit(number: Column) -> Column:
+    """The digit that makes a card number valid."""
+    return F.filter(F.sequence(F.lit(0), F.lit(9)), lambda d: F.call_function("luhn_check", F.concat(number, d.cast("string"))))[0]
+
+
+def permuted_numbers(real: DataFrame, key: str) -> DataFrame:
+    """(kind, identity, surrogate) of numbers of a fixed length.
+
+    Different numbers get different surrogates even where every one there is
+    occurs.  One in as many as there are of its length stays as it is.  The
+    last digit of a card is as far from the valid one as before.
+    """
+    body, is_card = F.col("body"), F.col("kind") == "card"
+    cut = real.withColumn("first", F.when(is_card, F.substring(body, F.lit(1), F.char_length(body) - 1)).otherwise(body))
+    moved = cut.withColumn("surrogate", _permuted(key, F.col("first")))
+    off = F.substring(body, -1, 1).try_cast("int") - _check_digit(F.col("first"))
+    card = F.concat("surrogate", F.pmod(_check_digit(F.col("surrogate")) + off, F.lit(10)).cast("string"))
+    return moved.select("kind", "identity", F.when(is_card, card).otherwise(F.col("surrogate")).alias("surrogate"))
+
+
 def surrogate_table(found: DataFrame, key: str) -> DataFrame:
-    """One surrogate for each distinct (kind, identity): no two alike within a kind, none a real body."""
-    real = stored(found.where("kind is not null").groupBy("kind", "identity").agg(F.min("body").alias("body")), "entities")
+    """One surrogate for each distinct (kind, identity): no two bodies of a kind share one."""
+    parts = stored(found.where("kind is not null").groupBy("kind", "identity").agg(F.min("body").alias("body")), "entities")
+    fixed = F.col("kind").isin(PERMUTED)
+    return drawn_surrogates(parts.where(~fixed), key).unionByName(permuted_numbers(parts.where(fixed), key))
+
+
+def drawn_surrogates(real: DataFrame, key: str) -> DataFrame:
+    """(kind, identity, surrogate) of parts that have room to spare: no two alike within a kind, none a real body."""
     bodies = real.select("kind", F.col("body").alias("surrogate"))
     todo, settled = real, None
     for attempt in count():
@@ -163,7 +229,7 @@ def _rendered() -> Column:
     rest = F.substring(surrogate, F.char_length(F.regexp_replace(shown, letters, "")) + 1, F.lit(1 << 20))
     name = F.col("kind").startswith("given") | (F.col("kind") == "surname")
     text = F.when(F.col("kind") == "ip", surrogate).when(name, F.initcap(surrogate)).otherwise(F.concat(filled, rest))
-    return F.when(F.col("kind").isNull(), shown).when(upper & (F.char_length(shown) > 1), F.upper(text)).otherwise(text)
+    return F.when(upper & (F.char_length(shown) > 1), F.upper(text)).otherwise(text)
 
 
 def _with_mentions(between: Column, names: Column) -> Column:
@@ -198,8 +264,10 @@ def with_surrogates(docs: DataFrame, key: str) -> DataFrame:
     found = stored(cut.select("at", "n", F.size("parts").alias("size"), F.posexplode("parts").alias("k", "part"))
                    .select("at", "n", "k", (F.col("k") == F.col("size") - 1).alias("last"), "part.*"), "found-entities")
 
-    pieces = found.join(surrogate_table(found, key), ["kind", "identity"], "left").select(
-        "at", "n", "k", "last", "kind", "identity", _rendered().alias("piece"))
+    # The text between the parts has no surrogate, and so no part in the join.
+    pieces = found.where("kind is not null").join(surrogate_table(found, key), ["kind", "identity"]).select(
+        "at", "n", "k", "last", "kind", "identity", _rendered().alias("piece")
+    ).unionByName(found.where("kind is null").select("at", "n", "k", "last", "kind", "identity", F.col("shown").alias("piece")))
     name = F.when(F.col("kind").startswith("given") | (F.col("kind") == "surname"), F.struct("n", "identity", "piece"))
     by_row = pieces.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("n", "k", "last", "piece"))).alias("pieces"),
                                       F.sort_array(F.collect_list(name)).alias("names"))
