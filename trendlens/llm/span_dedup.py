@@ -115,28 +115,32 @@ def sentence_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return bounds, _hashes(words, n_words[starts], n_words[stops]), starts, stops
 
 
-def _spans(rows: DataFrame) -> DataFrame:
-    """(at, doc_id, h, i): the hash of every run in keyed documents, and its number in the document."""
+def _hashed(rows: DataFrame) -> DataFrame:
+    """(at, doc_id, hashes): the hashes of all runs of each keyed document, in order."""
     def run(batches):
         for b in in_slices(batches):
             hashes = [sentence_runs(t)[1].view(np.int64) for t in b.column("text").to_pylist()]
-            sizes = [len(h) for h in hashes]
-            taken = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-            i = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes]) if sizes else np.empty(0, np.int32)
-            h = np.concatenate(hashes) if sizes else np.empty(0, np.int64)
-            yield pa.RecordBatch.from_arrays([b.column("at").take(taken), b.column("doc_id").take(taken), pa.array(h), pa.array(i)],
-                                             ["at", "doc_id", "h", "i"])
+            yield pa.RecordBatch.from_arrays([b.column("at"), b.column("doc_id"), pa.array(hashes, pa.list_(pa.int64()))], ["at", "doc_id", "hashes"])
 
-    return texts(rows).mapInArrow(run, "at struct<file:bigint,row:bigint>, doc_id bigint, h bigint, i int")
+    return texts(rows).mapInArrow(run, "at struct<file:bigint,row:bigint>, doc_id bigint, hashes array<bigint>")
 
 
 def repeated_runs(rows: DataFrame) -> DataFrame:
-    """(at, runs): for each document with repeated passages, the numbers of the runs to remove."""
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "at", "i")
-    spans = stored(_spans(rows).select("h", place.alias("place")), "spans")
-    repeated = spans.groupBy("h").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("h", "first")
-    later = spans.join(repeated, "h").where("place != first")
-    return later.groupBy(F.col("place.at").alias("at")).agg(F.collect_set("place.i").alias("runs"))
+    """(at, runs): for each document with repeated passages, the numbers of the runs to remove.
+
+    Documents are numbered in order once, so that a run is three short numbers
+    wherever it is shuffled: its hash, its document and its place there.
+    """
+    hashed = stored(_hashed(rows), "run-hashes")
+    order = [F.col("doc_id").asc_nulls_last(), F.col("at")]
+    in_order = hashed.select("at", "doc_id").repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = stored(in_order.select("at", F.monotonically_increasing_id().alias("doc")), "document-numbers")
+    spans = hashed.select("at", "hashes").join(numbers, "at").select("doc", F.posexplode("hashes").alias("i", "h"))
+    # Most runs occur once; only the others take their places further.
+    common = stored(spans.join(spans.groupBy("h").count().where("count > 1").select("h"), "h"), "repeated-runs")
+    place = F.struct("doc", "i")
+    later = common.join(common.groupBy("h").agg(F.min(place).alias("first")), "h").where(place != F.col("first"))
+    return later.groupBy("doc").agg(F.collect_set("i").alias("runs")).join(numbers, "doc").select("at", "runs")
 
 
 @F.pandas_udf(StructType().add("text", StringType()).add("n_removed", LongType()))
