@@ -92,10 +92,10 @@ def labelled_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domain_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its domain probabilities and the rate at which the target mixture uses it."""
+    """Per document: its domain probabilities and the rate at which the target mixture uses it; the shares that mixture reaches."""
     rates = mixing.mixing_rates(read_documents(spark, tables_dir), labelled_domains(spark, tables_dir), DOMAIN_WEIGHTS)
     p = [F.get("p", F.lit(i)).alias(f"p_{d}") for i, d in enumerate(DOMAIN_WEIGHTS)]
-    return rates.select("doc_id", "n_tokens", *p, "rate", "copies")
+    return rates.select("doc_id", "n_tokens", *p, "rate", "copies", "shares")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,14 @@ probability for every domain.  Projected gradient descent then fits one rate per
 document, never negative, so that the sums of tokens x rate x probability meet
 the targets in the least-squares sense.  The gradient has one number per domain,
 so a document's rate follows from its own probabilities and the few gradients so
-far: every step is one aggregation, and no state is kept between steps.
+far: every step is one aggregation, and no state is kept between steps.  That
+aggregation also gives the small Gram matrix of the domains, by which a step is
+scaled so that it would meet the targets at once if no rate had to stay at 0.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -21,12 +24,12 @@ from trendlens.llm.rows import keyed, stored, texts
 
 # Labelled documents that the classifier is fitted on at most, drawn by a hash of their ids.
 MAX_LABELLED = 20_000
-MAX_STEPS = 60
 
 
 def _tokens(text: Column) -> Column:
     """Lower-case words, with the punctuation after a word as a token of its own."""
-    return F.array_remove(F.split(F.lower(text), r"\s+|(?<=[\p{L}\p{N}])(?=[^\s\p{L}\p{N}])"), "")
+    # No cut stands before a plain letter or digit, which rules out most places at once.
+    return F.array_remove(F.split(F.lower(text), r"(?![a-z0-9])(?:\s+|(?<=[\p{L}\p{N}])(?=[^\s\p{L}\p{N}]))"), "")
 
 
 def domain_model(docs: DataFrame, labelled: DataFrame, domains: list[str], max_labelled: int = MAX_LABELLED):
@@ -67,46 +70,61 @@ def _rate(steps: list[list[float]]) -> Column:
     return F.aggregate(gradients, F.lit(1.0), lambda r, g: F.greatest(F.lit(0.0), r - along(g)))
 
 
-def fit_rates(members: DataFrame, weights: list[float], headroom: float = 1.02, tolerance: float = 1e-3) -> Column:
-    """The rate column for ``members`` whose expected domain shares are ``weights``.
+def fit_rates(members: DataFrame, weights: list[float], headroom: float = 1.02, tolerance: float = 1e-3) -> tuple[Column, list[float]]:
+    """The rate column for ``members`` whose expected domain shares come closest to ``weights``, and the shares it reaches.
 
     The total is set so that the domain with the largest weight keeps all its
     documents (``headroom`` makes up for uncertain ones); the others are thinned
-    or repeated around it.  Scaled by the domains' present sizes, the
-    gradient steps cannot overshoot, so no step length has to be searched.
+    or repeated around it.  Steps go on until the shares are within
+    ``tolerance``, or no step brings them nearer: then no rates can meet the
+    weights, and the shares tell by how much they are missed.
     """
     k = range(len(weights))
-
-    def totals(steps: list[list[float]]) -> list[float]:
-        found = members.select("n_tokens", "p", _rate(steps).alias("rate")).agg(
-            *[F.coalesce(F.sum(F.col("n_tokens") * F.col("rate") * F.get("p", F.lit(i))), F.lit(0.0)) for i in k])
-        return [*found.first()]
-
-    present = totals([])
+    pairs = [(i, j) for i in k for j in k if i <= j]
+
+    def totals(steps: list[list[float]]) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens by domain, and the Gram matrix of the documents whose rate is not 0."""
+        p = [F.get("p", F.lit(i)) for i in k]
+        used = F.col("n_tokens") * (F.col("rate") > 0).cast("int")
+        sums = [F.col("n_tokens") * F.col("rate") * p[i] for i in k] + [used * p[i] * p[j] for i, j in pairs]
+        found = members.select("n_tokens", "p", _rate(steps).alias("rate")).agg(*[F.coalesce(F.sum(x), F.lit(0.0)) for x in sums]).first()
+        gram = np.zeros((len(weights), len(weights)))
+        for (i, j), x in zip(pairs, found[len(weights):]):
+            gram[i, j] = gram[j, i] = x
+        return np.array(found[:len(weights)]), gram
+
+    reached, gram = totals([])
     main = max(k, key=lambda i: weights[i])
-    total = headroom * present[main] * sum(weights) / weights[main]
-    targets = [total * w / sum(weights) for w in weights]
+    total = headroom * reached[main] * sum(weights) / weights[main]
+    targets = total * np.array(weights) / sum(weights)
     steps: list[list[float]] = []
-    reached = present
-    while total > 0 and len(steps) < MAX_STEPS and max(abs(reached[i] - targets[i]) for i in k) > tolerance * total:
-        steps.append([(reached[i] - targets[i]) / present[i] if present[i] > 0 else 0.0 for i in k])
-        reached = totals(steps)
-    return _rate(steps)
+    length = 1.0
+    while total > 0 and length > 0.05 and abs(reached - targets).max() > tolerance * total:
+        # Domains without any text left have no row in the matrix; the pseudo-inverse leaves them alone.
+        step = length * np.linalg.pinv(gram, rcond=1e-9, hermitian=True) @ (reached - targets)
+        new, new_gram = totals([*steps, step.tolist()])
+        if np.linalg.norm(new - targets) < 0.99 * np.linalg.norm(reached - targets):
+            steps, reached, gram, length = [*steps, step.tolist()], new, new_gram, min(1.0, 2 * length)
+        else:
+            length /= 4
+    return _rate(steps), (reached / max(reached.sum(), 1e-300)).tolist()
 
 
 def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], seed: int = 0) -> DataFrame:
-    """(at, doc_id, n_tokens, p, rate, copies) for every document.
+    """(at, doc_id, n_tokens, p, rate, copies, shares) for every document.
 
     ``copies`` is the rate rounded up or down by a keyed draw, so that its
-    expectation is the rate.  Null and empty texts have no tokens and the
+    expectation is the rate.  ``shares`` are the domains' expected shares of
+    the tokens, the same in every row: where no rates can meet the weights, they
+    differ from them.  Null and empty texts have no tokens and the
     classifier's base probabilities.  Without usable labels all domains are
     equally likely.  An empty table gives an empty result.
     """
     domains = list(weights)
     members = stored(memberships(keyed(docs), domain_model(docs, labelled, domains), len(domains)), "memberships")
     draw = F.pmod(F.xxhash64("at", F.lit(seed)), F.lit(1 << 24)) / float(1 << 24)
-    rated = members.withColumn("rate", fit_rates(members, [weights[d] for d in domains]))
-    return rated.withColumn("copies", F.floor(F.col("rate") + draw))
+    rate, shares = fit_rates(members, [weights[d] for d in domains])
+    return members.withColumns({"rate": rate, "copies": F.floor(rate + draw), "shares": F.array(*map(F.lit, shares))})
 
 
 def mix_documents(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], seed: int = 0) -> DataFrame:
