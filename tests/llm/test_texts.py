@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, prose
@@ -96,3 +97,36 @@ def test_text_of_low_quality_is_a_domain_of_its_own(spark, scratch):
     assert all((r.p_junk > 0.5) == (r.doc_id % 4 == 1) for r in rated)
     total = sum(r.n_tokens * r.rate for r in rated)
     assert abs(sum(r.n_tokens * r.rate * r.p_junk for r in rated) / total - jobs.DOMAIN_WEIGHTS["junk"]) < 0.005
+
+
+def test_every_short_number_gets_a_surrogate_of_its_own(spark):
+    """Made up: all numbers of four digits that a country code can stand before."""
+    texts = [f"call +1 {n:04d} now" for n in range(10_000)]
+    got = with_surrogates(documents(spark, texts), "key").collect()
+    numbers = {r.doc_id: r.text.removeprefix("call +1 ").removesuffix(" now") for r in got}
+    assert all(len(n) == 4 and n.isdigit() for n in numbers.values())
+    assert len(set(numbers.values())) == 10_000
+    assert sum(n == f"{i:04d}" for i, n in numbers.items()) < 10
+
+
+def test_names_without_a_form_of_address_and_national_numbers(spark):
+    """Made up: a person named in plain text."""
+    text = "John Smith lives at 12 Elm Road. Call Smith on 0171 555 0199, or write to Mary Jones."
+    new = with_surrogates(documents(spark, [text]), "key").first().text
+    assert not any(x in new for x in ("John", "Smith", "Mary", "Jones", "0171 555 0199"))
+    person = new.split(" lives at ")[0].split()
+    assert new.split("Call ")[1].split(" on ")[0] == person[-1]
+    assert " lives at 12 Elm Road. Call " in new and ", or write to " in new
+
+
+def test_mixture_stops_at_weights_that_no_rates_can_meet(spark):
+    """Documents that all lean the same way: no rates can change their shares."""
+    members = spark.createDataFrame([(i, 10, [0.7, 0.2, 0.1]) for i in range(50)], "at int, n_tokens bigint, p array<double>")
+    rate, shares = mixing.fit_rates(members, [0.5, 0.25, 0.25])
+    assert shares == pytest.approx([0.7, 0.2, 0.1])
+    mixed = [(i, 10, [0.9, 0.05, 0.05] if i % 2 else [0.1, 0.8, 0.1] if i % 4 else [0.1, 0.1, 0.8]) for i in range(80)]
+    members = spark.createDataFrame(mixed, "at int, n_tokens bigint, p array<double>")
+    rate, shares = mixing.fit_rates(members, [0.6, 0.25, 0.15])
+    assert shares == pytest.approx([0.6, 0.25, 0.15], abs=2e-3)
+    sums = [sum(10 * r.rate * r.p[k] for r in members.withColumn("rate", rate).collect()) for k in range(3)]
+    assert [x / sum(sums) for x in sums] == pytest.approx(shares, abs=1e-9)
