@@ -31,6 +31,17 @@ def test_pieces_encode_like_whole_texts(name):
     assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_any_run_of_white_space_encodes_like_the_whole_text(name):
+    path, rng = tokenizer_file(name), random.Random(4)
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    parts = [" ", " ", "\n", "\n", "\t", "\r\n", "\u3000", "\0", "One", "it's", "\u0130", "\u03a3\u0391\u03a3", "\u0301", "\u4e2d", "<|endoftext|>", "12", "..."]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    got = [np.frombuffer(x, "<u4").tolist() for x in Encoder(path)(texts)]
+    assert got == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=40))
 def test_value_code_round_trip(values):
     control, data = token_files.encode_values(np.array(values, np.uint32))

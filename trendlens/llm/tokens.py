@@ -9,11 +9,8 @@ from types import ModuleType
 import numpy as np
 
 # Unicode white space.  A tokenizer's words never run from a character outside this set into it.
-_WHITE = "\t-\r \x85\xa0  -     　"
-
-
-# A special token that both separates the pieces learned together and cannot come from them.
-_BETWEEN = "<|endoftext|>"
+_RARE_WHITE = "\t\x0b-\r\x85\xa0  -     　"
+_WHITE = " \n" + _RARE_WHITE
 
 
 class Encoder:
@@ -23,39 +20,90 @@ class Encoder:
     a word boundary for the tokenizer, and each distinct piece is encoded once.
     The result equals encoding the text in one go; ``max_pieces`` only bounds
     the memory that remembered pieces take.
+
+    A remembered piece has a key: a word behind a blank goes by the word, a piece
+    that starts with a line feed by itself, and any other by a blank and its text.
     """
 
     def __init__(self, tokenizer_file: str, max_pieces: int = 1_200_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.joined = (Tokenizer.from_file(tokenizer_file) for _ in range(2))
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.between = self.joined.token_to_id(_BETWEEN)
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.pieces = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
-
-    def _learn(self, new: list[str], batch: int = 250) -> None:
-        alone = {p for p in new if "<" in p}  # could hold the separator, or a part of it
-        for piece in alone:
-            self.known[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        new = [p for p in new if p not in alone]
-        for at in range(0, len(new), batch):
-            some = new[at:at + batch]
-            ids = np.array(self.joined.encode_batch_fast([_BETWEEN.join(some)], add_special_tokens=False)[0].ids, "<u4")
-            ends = [*(np.flatnonzero(ids == self.between) * 4).tolist(), 4 * len(ids)]
-            ids, start = ids.tobytes(), 0
-            for piece, end in zip(some, ends, strict=True):
-                self.known[piece] = ids[start:end]
-                start = end + 4
+        self.rare_white = re.compile(f"[{_RARE_WHITE}]").search
+        self.long_white = re.compile(r"[ \n]{2}(?:[ \n]|\Z)").search
+        # Bytes of text behind each token: byte-level vocabularies write one character a byte.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
+        vocabulary = self.tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self.token_bytes[number] = len(token.removesuffix(suffix))
+        self.keeps_blanks = self.token_bytes[np.frombuffer(self._ids([" a"])[0], "<u4")].sum() == 2
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _cut(self, text: str) -> list[str]:
+        """The keys of a text's pieces."""
+        if not self.rare_white(text):
+            keys = text.replace("\n", " \n").split(" ")
+            # A longer run of white space is one token but for its last character, so it stays whole.
+            if not (("" in keys or "\n" in keys) and self.long_white(text)):
+                keys[0] = " " + keys[0]
+                return keys
+        return [p[1:] if p[0] == " " and p[1:].isalnum() else " " + p for p in self.pieces(text)]
+
+    def _learn(self, new: list[str], batch: int = 200) -> None:
+        """Remember the ids of new pieces."""
+        words = [k for k in new if k and k[0] not in " \n"]
+        lines = [k for k in new if k[:1] == "\n" and k != "\n"]
+        alone = [k for k in new if not k or k[0] == " " or k == "\n"]
+        for keys, before in ((words, " "), (lines, "")):
+            for at in range(0, len(keys), batch):
+                some = keys[at:at + batch]
+                if not self._learn_together(some, before + before.join(some)):
+                    self.known.update(zip(some, self._ids([before + k for k in some])))
+        for at in range(0, len(alone), batch):
+            some = alone[at:at + batch]
+            self.known.update(zip(some, self._ids([k[1:] if k[:1] == " " else k or " " for k in some])))
+
+    def _learn_together(self, keys: list[str], text: str) -> bool:
+        """Encode pieces as one text and deal out its tokens by the bytes they stand for.
+
+        Each piece starts with the only white space in it.  False if the bytes don't
+        add up, as with a vocabulary that isn't one of bytes.
+        """
+        ids = self._ids([text])[0]
+        tokens = np.frombuffer(ids, "<u4")
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        raw = np.frombuffer(text.encode(), np.uint8)
+        starts = np.flatnonzero((raw == 32) | (raw == 10))
+        if len(starts) != len(keys):
+            return False
+        wanted = np.append(starts[1:], len(raw)) - (0 if self.keeps_blanks else np.arange(1, len(keys) + 1))
+        reached = np.cumsum(self.token_bytes[tokens])
+        if not len(reached) or reached[-1] != wanted[-1]:
+            return False
+        ends = np.searchsorted(reached, wanted)
+        if (reached[ends] != wanted).any():
+            return False
+        start = 0
+        for key, end in zip(keys, (4 * ends + 4).tolist()):
+            self.known[key] = ids[start:end]
+            start = end
+        return True
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if len(self.known) > self.max_pieces:
             self.known.clear()
-        cut = [self.pieces(t) for t in texts]
+        cut = [self._cut(t) for t in texts]
         self._learn([*set().union(*cut).difference(self.known)])
         get = self.known.__getitem__
-        return [b"".join(map(get, pieces)) for pieces in cut]
+        return [b"".join(map(get, keys)) for keys in cut]
 
 
 def encoder(tokenizer_file: str) -> Encoder:
