@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, prose
 from trendlens.llm import near_dedup
@@ -49,6 +50,22 @@ def test_near_copies_form_classes_and_others_stay_apart(spark):
     assert sum(r.kept for r in got.values()) == 1 + len(others)
 
 
+def test_no_link_between_texts_that_agree_in_a_sketch_is_lost(spark):
+    """Form letters agree in the sketches of their common part, and similar ones rarely stand next to each other there."""
+    form, draw = prose(1, 60, sentence=100)[:-1], random.Random(2)
+    letters = [f"{form} {prose(100 + i, 40, sentence=100)[:-1]}" for i in range(150)]
+    texts = letters + [edited(text, draw.randrange(12, 22), 500 + i) for i, text in enumerate(letters)]
+    rows = keyed(documents(spark, texts))
+    side = lambda c: near_dedup.sketches(rows).select(F.col("doc_id").alias(c), F.col("letters").alias(f"{c}_letters"), F.col("sketch").alias(f"{c}_sketch"))
+    agree = F.exists(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same)
+    links = side("a").join(side("b"), F.col("a") < F.col("b")).where(agree).where("levenshtein(a_letters, b_letters) <= 20").select("a", "b").collect()
+    want = list(range(len(texts)))
+    for _ in texts:  # the smallest number of each class spreads along the links
+        for a, b in links:
+            want[a] = want[b] = min(want[a], want[b])
+    assert {r.doc_id: r.class_id for r in near_groups(rows).collect()} == dict(enumerate(want))
+
+
 def test_sketches_depend_on_the_order_of_shingles():
     seeds = np.arange(1, 200, dtype=np.uint64)
     a, b = np.random.default_rng(1).integers(0, 1 << 63, (2, 60), dtype=np.uint64)

@@ -9,14 +9,21 @@ which tracks edit similarity rather than mere overlap.
 Groups of near copies can hold a large part of the corpus, so pairs inside a
 group are never listed.  For each sketch the texts are sorted by it and by the
 sketches after it, which puts the most similar texts next to each other, and
-only neighbours are compared.  Sixteen such orders link a group many times over.
+neighbours are compared first.  Sixteen such orders link a group many times over.
 A link counts when the word-level edit distance, computed in a band of the
 permitted width, is at most a fifth of the longer text.  Linked texts form
 classes.
+
+Texts that agree in a sketch and are still in different classes come next, all
+of them.  Similar texts share at least four fifths of their words, so they share
+one of the rarest fifth of each; only pairs that do are looked at.  No link
+between texts that agree in a sketch is lost, however many agree in it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -30,6 +37,10 @@ SKETCHES = 16
 SIMILARITY = 0.8
 # How many following sketches order the texts that agree in one.
 DEPTH = 3
+# Texts of a class that share a word are listed in so many parts.
+PARTS = 64
+# Words are ranked by how frequent their group is.
+GROUPS = 1 << 15
 
 
 def order_minhash(hashes: np.ndarray, seeds: np.ndarray, shingle: int = SHINGLE) -> np.ndarray:
@@ -70,8 +81,8 @@ def sketches(rows: DataFrame) -> DataFrame:
         for b in in_slices(batches):
             hashes = [x.values.to_numpy().view(np.uint64) for x in b.column("hashes")]
             found = [order_minhash(h, seeds).view(np.int64) if len(h) else None for h in hashes]
-            # 40,000 code points without white space or surrogates; a chance match of two words is that rare.
-            letters = [(h % np.uint64(40_000) + np.uint64(0x3000)).astype("<u2").tobytes().decode("utf-16-le") for h in hashes]
+            # A million code points beyond the surrogates; a chance match of two words is that rare.
+            letters = [(h % np.uint64(1_000_000) + np.uint64(0x10000)).astype("<u4").tobytes().decode("utf-32-le") for h in hashes]
             yield pa.RecordBatch.from_arrays(
                 [b.column("at"), b.column("doc_id"), b.column("digest"), pa.array(letters, pa.string()), pa.array(found, pa.list_(pa.int64()))],
                 ["at", "doc_id", "digest", "letters", "sketch"])
@@ -82,8 +93,12 @@ def sketches(rows: DataFrame) -> DataFrame:
     return hashed.mapInArrow(run, SKETCHED)
 
 
-def neighbours(sketched: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of texts that agree in a sketch and are next to each other in its order."""
+def in_sketch_order(sketched: DataFrame) -> DataFrame:
+    """(a, b, j, key, inner): texts next to each other in the order of sketch ``j``, both with its value ``key``.
+
+    Rows that are not ``inner`` name a single text at the end of a sorted range,
+    whose neighbour may lie in another one.
+    """
     n = SKETCHES
     at = lambda j: F.get("sketch", F.pmod(j, F.lit(n)))
     entries = sketched.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j")).select(
@@ -113,23 +128,92 @@ def neighbours(sketched: DataFrame) -> DataFrame:
         columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(j, pa.int32()), pa.array(key, pa.int64()), pa.array(inner, pa.bool_())]
         return pa.RecordBatch.from_arrays(columns, ["a", "b", "j", "key", "inner"])
 
-    linked = stored(ranged.mapInArrow(link, "a bigint, b bigint, j int, key bigint, inner boolean"), "sketch-pairs")
+    return stored(ranged.mapInArrow(link, "a bigint, b bigint, j int, key bigint, inner boolean"), "sketch-pairs")
+
+
+def neighbours(ordered: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of texts that agree in a sketch and are next to each other in its order."""
     # Two rows per range: the texts of one sketch at the seams are linked to the smallest of them.
-    seams = linked.where("not inner")
+    seams = ordered.where("not inner")
     across = seams.join(F.broadcast(seams.groupBy("j", "key").agg(F.min("a").alias("least"))), ["j", "key"]).select("a", F.col("least").alias("b"))
-    both = linked.where("inner").select("a", "b").unionAll(across).where("a != b")
+    both = ordered.where("inner").select("a", "b").unionAll(across).where("a != b")
     return both.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def rarest_words(sketched: DataFrame, similarity: float) -> DataFrame:
+    """(node, n, rare): each text's length and its rarest words, so many that two similar texts have one of them in common.
+
+    Repeats of a word count as words of their own.
+    """
+    codes = lambda text: np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.int64)
+
+    def count(batches):
+        total = np.zeros(GROUPS, np.int64)
+        for b in in_slices(batches):
+            total += np.bincount(codes("".join(b.column("letters").to_pylist())) % GROUPS, minlength=GROUPS)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(GROUPS)), pa.array(total)], ["letters", "n"])
+
+    counted = sketched.select("letters").mapInArrow(count, "letters bigint, n bigint").groupBy("letters").agg(F.sum("n").alias("n"))
+    by_count = [r.letters for r in counted.orderBy("n", "letters").collect()]  # one row per group of letters
+    order = np.zeros(GROUPS, np.int64)
+    order[by_count] = np.arange(len(by_count))
+    places = sketched.sparkSession.sparkContext.broadcast(order)
+
+    def pick(batches):
+        for b in in_slices(batches):
+            found, sizes = [], []
+            for text in b.column("letters").to_pylist():
+                letters = codes(text)
+                place = np.sort(places.value[letters % GROUPS] << 21 | letters)
+                repeat = np.arange(len(place)) - np.searchsorted(place, place)
+                sizes.append(len(place))
+                found.append((place << 27 | repeat)[:int((1 - similarity) * len(place) + 1e-9) + 1])
+            yield pa.RecordBatch.from_arrays([b.column("node"), pa.array(sizes, pa.int32()), pa.array(found, pa.list_(pa.int64()))], ["node", "n", "rare"])
+
+    return sketched.select("node", "letters").mapInArrow(pick, "node bigint, n int, rare array<bigint>")
+
+
+def still_apart(ordered: DataFrame, linked: DataFrame, sketched: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Distinct pairs (a, b) of texts that agree in a sketch, are in different classes and share one of their rarest words.
+
+    ``linked`` has the (node, root) of the classes so far.  Every other pair that
+    agrees in a sketch is in one class or not similar.
+    """
+    members = ordered.select("j", "key", F.explode(F.array("a", "b")).alias("node")).distinct()
+    rooted = stored(members.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")), "sketch-members")
+    # The only pair of two texts has been compared.
+    mixed = rooted.groupBy("j", "key").agg(F.count("*").alias("texts"), F.min("root").alias("low"), F.max("root").alias("high")).where("texts > 2 and low < high")
+    open_members = stored(rooted.join(mixed.select("j", "key"), ["j", "key"]), "open-members")
+    rare = rarest_words(stored(sketched.join(open_members.select("node").distinct(), "node", "left_semi").select("node", "letters"), "open-texts"), similarity)
+    # Texts of one class are listed together, in parts of bounded size, and never paired.
+    part = F.pmod(F.hash("node"), F.lit(PARTS)).alias("part")
+    lists = stored(open_members.join(rare, "node").select("j", "key", "root", part, F.struct("node", "n").alias("text"), F.explode("rare").alias("word"))
+                   .groupBy("j", "key", "word", "root", "part").agg(F.collect_list("text").alias("texts")), "rare-words")
+    shared = lists.groupBy("j", "key", "word").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("j", "key", "word")
+    lists = lists.join(shared, ["j", "key", "word"])
+    side = lambda c: lists.select("j", "key", "word", F.col("root").alias(f"{c}_root"), F.col("texts").alias(f"{c}_texts"))
+    pairs = side("a").join(side("b"), ["j", "key", "word"]).where("a_root < b_root").select(F.explode("a_texts").alias("a"), "b_texts").select("a", F.explode("b_texts").alias("b"))
+    near = pairs.where(F.abs(F.col("a.n") - F.col("b.n")) <= (1 - similarity) * F.greatest("a.n", "b.n") + 1e-9)
+    return near.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+
+
 def similar(pairs: DataFrame, sketched: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The pairs whose edit similarity over words is at least ``similarity``.
 
-    The alignment runs in a narrow band first, which settles close copies, and in
-    the full permitted band only where that fails.
+    Pairs with too few common words are dropped before the alignment.  It runs in
+    a narrow band first, which settles close copies, and in the full permitted
+    band only where that fails.
     """
+    def alike(batches):
+        for b in batches:
+            both = zip(b.column("a_letters").to_pylist(), b.column("b_letters").to_pylist(), b.column("allowed").to_pylist())
+            near = [max((Counter(x) - Counter(y)).total(), (Counter(y) - Counter(x)).total()) <= n for x, y, n in both]
+            yield b.filter(pa.array(near, pa.bool_()))
+
     side = lambda c: sketched.select(F.col("node").alias(c), F.col("letters").alias(f"{c}_letters"), F.char_length("letters").alias(f"{c}_n"))
     allowed = F.floor((1 - similarity) * F.greatest("a_n", "b_n") + 1e-9).cast("int")
     both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("allowed", allowed).where(F.abs(F.col("a_n") - F.col("b_n")) <= F.col("allowed"))
+    both = both.select("a", "b", "a_letters", "b_letters", "allowed").mapInArrow(alike, "a bigint, b bigint, a_letters string, b_letters string, allowed int")
     narrow = F.expr("levenshtein(a_letters, b_letters, cast(allowed / 8 as int)) >= 0")
     full = F.expr("levenshtein(a_letters, b_letters, allowed) >= 0")
     return both.where(F.when(narrow, True).otherwise(full)).select("a", "b")
@@ -158,6 +242,21 @@ def classes(links: DataFrame) -> DataFrame:
     return edges.groupBy("b").agg(F.min("a").alias("root")).select(F.col("b").alias("node"), "root")
 
 
+def linked_texts(candidates: DataFrame, sketched: DataFrame, similarity: float) -> DataFrame:
+    """(node, root) for every text but the roots whose class has others: the classes of all similar pairs that agree in a sketch."""
+    ordered = in_sketch_order(candidates)
+    compared = stored(neighbours(ordered), "neighbours")
+    near = stored(classes(similar(compared, sketched, similarity)), "near-texts")
+    apart = still_apart(ordered, near, sketched, similarity).join(compared, ["a", "b"], "left_anti")
+    root = lambda c: near.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root"))
+    late = similar(apart, sketched, similarity).join(root("a"), "a", "left").join(root("b"), "b", "left").select(
+        F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    # Links between classes join their roots.
+    joined = stored(classes(late.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()), "joined-classes")
+    moved = near.join(joined.select(F.col("node").alias("root"), F.col("root").alias("new")), "root", "left")
+    return moved.select("node", F.coalesce("new", "root").alias("root")).unionByName(joined)
+
+
 def near_groups(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Classes of near-duplicate keyed documents: (at, doc_id, class_id, class_size, kept).
 
@@ -172,7 +271,7 @@ def near_groups(rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     distinct = stored(sketched.groupBy("digest").agg(F.min(named).alias("first"), F.count("*").alias("copies"))
                       .select("digest", F.col("first.node").alias("node"), "first", "copies"), "distinct-texts")
     candidates = sketched.where("sketch is not null").select("node", "sketch").join(distinct.select("node"), "node", "left_semi")
-    linked = classes(similar(neighbours(candidates), sketched, similarity))
+    linked = linked_texts(candidates, sketched, similarity)
 
     rooted = stored(distinct.join(linked, "node", "left").select("digest", "first", "copies", F.coalesce("root", "node").alias("root")), "rooted-texts")
     found = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
