@@ -38,6 +38,17 @@ def test_widening_search_finds_the_same_videos(spark, monkeypatch, short, step):
     assert [r[4] for r in got] == pytest.approx([r[4] for r in want], abs=2e-9)
 
 
+def test_a_common_tag_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(related, "BLOCK", 10)
+    rows = [(f"l{i}", ["common"]) for i in range(95)]
+    side = lambda c: spark.createDataFrame(rows, "list string, tags array<string>").selectExpr(f"struct(list) {c}", "explode(tags) tag")
+    ours, theirs = related._in_blocks(side("a"), side("b"))
+    met = ours.join(theirs, ["tag", "ours", "theirs"])
+    assert met.count() == met.select("a", "b").distinct().count() == 95 * 95
+    assert met.groupBy("ours", "theirs").count().agg({"count": "max"}).first()[0] < 95 * 95 / 10
+    assert ours.rdd.getNumPartitions() == 1 + 95 * 95 // 100
+
+
 def test_a_tag_that_every_video_carries_makes_none_similar(spark):
     df = spark.createDataFrame([("a", ["x"]), ("b", ["x"]), ("c", ["x"])], "video_id string, tags array<string>")
     assert related.similar_videos(df).count() == 0

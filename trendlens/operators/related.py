@@ -21,6 +21,8 @@ from trendlens.session import stored
 
 # Lists up to this length are looked up first; each further step takes lists STEP times as long.
 SHORT, STEP = 64, 16
+# A tag on more lists than this is looked up in blocks of about as many, and a task compares about BLOCK * BLOCK pairs.
+BLOCK = 1000
 
 
 def video_hashtags(records: DataFrame) -> DataFrame:
@@ -87,9 +89,10 @@ def _found_by(lists: DataFrame, seeking: DataFrame, low: int, high: int, k: int)
     ours = looked_up(seeking.select("list", "tags", "names", "square"), "a")
     theirs = looked_up(lists.select("list", "tags", "names", "square", F.col("videos")[0].alias("first")), "b").select(
         "tag", F.col("b").dropFields("tags").alias("b"))
+    ours, theirs = _in_blocks(ours, theirs)
     common = F.array_intersect("a.names", "b.names")  # keeps the order from rare to common
     weights = F.transform(F.filter("a.tags", lambda t: F.array_contains("common", t["tag"])), lambda t: t["w"])
-    pairs = ours.join(theirs, "tag").where(F.col("a.list") != F.col("b.list")).withColumn("common", common).where(F.col("common")[0] == F.col("tag"))
+    pairs = ours.join(theirs, ["tag", "ours", "theirs"]).where(F.col("a.list") != F.col("b.list")).withColumn("common", common).where(F.col("common")[0] == F.col("tag"))
     similarity = F.round(F.try_divide(_sum(weights), F.sqrt("a.square") * F.sqrt("b.square")), 9)
     scored = pairs.select(
         F.col("a.list").alias("list"), F.col("b.list").alias("other"), F.col("b.first").alias("first"),
@@ -98,6 +101,24 @@ def _found_by(lists: DataFrame, seeking: DataFrame, low: int, high: int, k: int)
     return _leading(scored, k)
 
 
+def _in_blocks(ours: DataFrame, theirs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a lookup by tag, dealt out so that each task meets a bounded number of pairs, however common a tag is.
+
+    Every block of one side meets every block of the other exactly once.
+    """
+    counts = theirs.groupBy("tag").agg(F.count("*").alias("n"))
+    pairs = counts.select(F.sum(F.col("n") * F.col("n"))).first()[0] or 0
+    busy = F.broadcast(counts.where(F.col("n") > BLOCK).select("tag", F.ceil(F.col("n") / BLOCK).alias("blocks")))
+
+    def dealt(rows: DataFrame, side: str, own: str, other: str) -> DataFrame:
+        blocks = F.coalesce("blocks", F.lit(1))
+        placed = rows.join(busy, "tag", "left").select(
+            "tag", side, F.pmod(F.xxhash64(f"{side}.list"), blocks).alias(own), F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias(other))
+        return placed.repartition(1 + pairs // (BLOCK * BLOCK), "tag", "ours", "theirs")
+
+    return dealt(ours, "a", "ours", "theirs"), dealt(theirs, "b", "theirs", "ours")
+
+
 def _leading(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("list").orderBy(F.col("similarity").desc(), "first")
     return found.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= k).drop("_n")
