@@ -55,7 +55,8 @@ def test_no_link_between_texts_that_agree_in_a_sketch_is_lost(spark):
     form, draw = prose(1, 60, sentence=100)[:-1], random.Random(2)
     letters = [f"{form} {prose(100 + i, 40, sentence=100)[:-1]}" for i in range(150)]
     texts = letters + [edited(text, draw.randrange(12, 22), 500 + i) for i, text in enumerate(letters)]
-    rows = keyed(documents(spark, texts))
+    docs = documents(spark, texts)
+    rows = keyed(docs)
     side = lambda c: near_dedup.sketches(rows).select(F.col("doc_id").alias(c), F.col("letters").alias(f"{c}_letters"), F.col("sketch").alias(f"{c}_sketch"))
     agree = F.exists(F.zip_with("a_sketch", "b_sketch", lambda x, y: x == y), lambda same: same)
     links = side("a").join(side("b"), F.col("a") < F.col("b")).where(agree).where("levenshtein(a_letters, b_letters) <= 20").select("a", "b").collect()
@@ -64,6 +65,7 @@ def test_no_link_between_texts_that_agree_in_a_sketch_is_lost(spark):
         for a, b in links:
             want[a] = want[b] = min(want[a], want[b])
     assert {r.doc_id: r.class_id for r in near_groups(rows).collect()} == dict(enumerate(want))
+    assert sorted(r.doc_id for r in near_dedup.drop_near_copies(docs).collect()) == sorted(set(want))
 
 
 def test_sketches_depend_on_the_order_of_shingles():
