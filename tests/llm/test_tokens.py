@@ -48,6 +48,16 @@ def test_value_code_round_trip(values):
     assert token_files.decode_values(control, data, len(values)).tolist() == values
 
 
+@given(st.lists(st.lists(st.sampled_from([0, 255, 256, 65535, 65536, 2**24, 2**32 - 1]), max_size=9), max_size=6))
+def test_rows_coded_together_equal_rows_coded_alone(rows):
+    counts, values = np.array([len(r) for r in rows], np.int64), np.array([v for r in rows for v in r], np.uint32)
+    control, data = token_files.encode_rows(values, counts)
+    assert [*zip(control.to_pylist(), data.to_pylist())] == [token_files.encode_values(np.array(r, np.uint32)) for r in rows]
+    assert token_files.decode_rows(control, data, counts).tolist() == values.tolist()
+    # Parts of a column are read like the column.
+    assert token_files.decode_rows(control[1:], data[1:], counts[1:]).tolist() == [v for r in rows[1:] for v in r]
+
+
 def test_token_files_give_back_every_id(spark, scratch):
     path, encode = tokenizer_file("byte_bpe_50k.json"), Encoder(tokenizer_file("byte_bpe_50k.json"))
     token_files.write_token_files(documents(spark, TEXTS), scratch + "/f", path, end_id=0)

@@ -19,29 +19,59 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.llm.rows import keyed, stored, texts
-from trendlens.llm.tokens import encoder, in_slices
+from trendlens.llm.tokens import binary_rows, encoder, flat_rows, in_slices
 
 # Byte lengths (1 to 4) of the four values that a control byte describes, lowest bits first.
-LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1
+LENGTHS = (((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3) + 1).astype(np.uint8)
+
+
+def encode_rows(values: np.ndarray, counts: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """(control, data) rows of unsigned 32-bit values, ``counts`` of them in each row."""
+    values = np.ascontiguousarray(values, "<u4")
+    sizes = np.ones(len(values), np.uint8)
+    widest = 1
+    for limit in (0xFF, 0xFFFF, 0xFFFFFF):
+        if (larger := values > limit).any():
+            sizes += larger
+            widest += 1
+    codes = np.zeros(4 * int(_control_bytes(counts).sum()), np.uint8)
+    codes[_code_places(counts)] = sizes - 1
+    codes = codes.reshape(-1, 4)
+    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
+    data = values.view(np.uint8).reshape(-1, 4)[:, :widest][np.arange(widest, dtype=np.uint8) < sizes[:, None]]
+    reached = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    ends = np.cumsum(counts)
+    return binary_rows(control, _control_bytes(counts)), binary_rows(data, reached[ends] - reached[ends - counts])
+
+
+def decode_rows(control: pa.Array, data: pa.Array, counts: np.ndarray) -> np.ndarray:
+    """The values behind rows of control and data bytes, one row's after the other's."""
+    sizes = LENGTHS[flat_rows(control, np.uint8)[0]].reshape(-1)[_code_places(counts)]
+    widest = int(sizes.max(initial=1))
+    out = np.zeros((len(sizes), 4), np.uint8)
+    out[:, :widest][np.arange(widest, dtype=np.uint8) < sizes[:, None]] = flat_rows(data, np.uint8)[0]
+    return out.view("<u4").reshape(-1)
 
 
 def encode_values(values: np.ndarray) -> tuple[bytes, bytes]:
     """(control, data) bytes of unsigned 32-bit values."""
-    values = np.ascontiguousarray(values, "<u4")
-    sizes = 1 + (values > 0xFF) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    codes = np.zeros((len(values) + 3) // 4 * 4, np.uint8)
-    codes[:len(values)] = sizes - 1
-    control = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = values.view(np.uint8).reshape(-1, 4)[np.arange(4) < sizes[:, None]]
-    return control.tobytes(), data.tobytes()
+    control, data = encode_rows(values, np.array([len(values)]))
+    return control[0].as_py(), data[0].as_py()
 
 
 def decode_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The ``n`` values behind control and data bytes."""
-    sizes = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    out = np.zeros((n, 4), np.uint8)
-    out[np.arange(4) < sizes[:, None]] = np.frombuffer(data, np.uint8)
-    return out.view("<u4").reshape(-1)
+    return decode_rows(pa.array([control], pa.binary()), pa.array([data], pa.binary()), np.array([n]))
+
+
+def _control_bytes(counts: np.ndarray) -> np.ndarray:
+    return (counts + 3) // 4
+
+
+def _code_places(counts: np.ndarray) -> np.ndarray:
+    """Where each value's length stands, as every row starts a new control byte."""
+    padded = 4 * _control_bytes(counts)
+    return np.arange(counts.sum()) + np.repeat(np.cumsum(padded - counts) - (padded - counts), counts)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -58,15 +88,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def tokens(batches):
         encode = encoder(tokenizer_file)
-        end = np.array([end_id], plain).tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         for b in in_slices(batches):
-            found = [np.frombuffer(x, "<u4").astype(plain).tobytes() + end for x in encode(b.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "ids"])
+            found = encode(b.column("text").to_pylist())
+            counts = np.array([*map(len, found)], np.int64) // 4 + 1
+            ids = np.frombuffer(end.join([*found, b""]), "<u4").astype(plain)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), binary_rows(ids, counts)], ["doc_id", "ids"])
 
     def count(batches):
         total = np.zeros(largest + 1, np.int64)
         for b in in_slices(batches):
-            total += np.bincount(np.frombuffer(b"".join(b.column("ids").to_pylist()), plain), minlength=len(total))
+            total += np.bincount(flat_rows(b.column("ids"), plain)[0], minlength=len(total))
         seen = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["id", "n"])
 
@@ -82,14 +114,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def code(batches):
         shard, start = TaskContext.get().partitionId(), 0
         for b in in_slices(batches):
-            found = [ranks.value[np.frombuffer(ids, plain)] for ids in b.column("ids").to_pylist()]
-            sizes = np.array([*map(len, found)], np.int64)
+            ids, sizes = flat_rows(b.column("ids"), plain)
             starts = start + np.cumsum(sizes) - sizes
-            start += int(sizes.sum())
-            coded = [encode_values(values) for values in found]
+            start += len(ids)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard] * len(sizes), pa.int32()), pa.array(starts), b.column("doc_id"), pa.array(sizes),
-                 pa.array([c for c, _ in coded], pa.binary()), pa.array([d for _, d in coded], pa.binary())],
+                [pa.array([shard] * len(sizes), pa.int32()), pa.array(starts), b.column("doc_id"), pa.array(sizes), *encode_rows(ranks.value[ids], sizes)],
                 ["shard", "start", "doc_id", "n_tokens", "control", "data"])
 
     ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
@@ -107,10 +136,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches):
         for b in in_slices(batches):
-            coded = zip(*[b.column(c).to_pylist() for c in ("control", "data", "n_tokens")])
-            found = [ids.value[decode_values(*x)].astype("<u4").tobytes() for x in coded]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("start"), b.column("n_tokens"), pa.array(found, pa.binary())],
-                                             ["doc_id", "start", "n_tokens", "ids"])
+            sizes = b.column("n_tokens").to_numpy()
+            found = binary_rows(ids.value[decode_rows(b.column("control"), b.column("data"), sizes)], sizes)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("start"), b.column("n_tokens"), found], ["doc_id", "start", "n_tokens", "ids"])
 
     files = spark.read.parquet(f"{path}/documents")
     # Starts are counted inside a shard; one row per shard says what lies before it.

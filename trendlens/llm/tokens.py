@@ -7,6 +7,7 @@ import sys
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
 
 # Unicode white space.  A tokenizer's words never run from a character outside this set into it.
 _RARE_WHITE = "\t\x0b-\r\x85\xa0  -     　"
@@ -119,3 +120,18 @@ def in_slices(batches, rows: int = 256):
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
             yield batch.slice(at, rows)
+
+
+def binary_rows(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A binary column with the bytes of ``counts`` values in each row."""
+    ends = np.append(0, np.cumsum(counts, dtype=np.int64)) * values.itemsize
+    rows = pa.Array.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+    return rows.cast(pa.binary())
+
+
+def flat_rows(column: pa.Array, kind: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all rows of a binary column without nulls, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    values = np.frombuffer(column.buffers()[2], np.uint8)[ends[0]:ends[-1]].view(kind)
+    return values, np.diff(ends) // values.itemsize
