@@ -7,6 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -42,6 +43,17 @@ def test_any_run_of_white_space_encodes_like_the_whole_text(name):
     assert got == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_part_of_a_column_encodes_like_its_whole_texts(name):
+    path = tokenizer_file(name)
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = [t or "" for t in TEXTS] + ["b a b\na", "a\n", " a", "\n", " "]
+    ids, counts = Encoder(path).flat(pa.array(texts)[2:])
+    want = [whole.encode(t, add_special_tokens=False).ids for t in texts[2:]]
+    assert counts.tolist() == [*map(len, want)] and ids.tolist() == sum(want, [])
+
+
 @given(st.lists(st.integers(0, 2**32 - 1), max_size=40))
 def test_value_code_round_trip(values):
     control, data = token_files.encode_values(np.array(values, np.uint32))

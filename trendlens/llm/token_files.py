@@ -88,12 +88,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def tokens(batches):
         encode = encoder(tokenizer_file)
-        end = np.array([end_id], "<u4").tobytes()
-        for b in in_slices(batches):
-            found = encode(b.column("text").to_pylist())
-            counts = np.array([*map(len, found)], np.int64) // 4 + 1
-            ids = np.frombuffer(end.join([*found, b""]), "<u4").astype(plain)
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), binary_rows(ids, counts)], ["doc_id", "ids"])
+        for b in in_slices(batches, 1024):  # the more texts, the fewer distinct pieces each has
+            ids, counts = encode.flat(b.column("text"))
+            ended = np.insert(ids.astype(plain), np.cumsum(counts), end_id)
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), binary_rows(ended, counts + 1)], ["doc_id", "ids"])
 
     def count(batches):
         total = np.zeros(largest + 1, np.int64)

@@ -8,6 +8,7 @@ from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode white space.  A tokenizer's words never run from a character outside this set into it.
 _RARE_WHITE = "\t\x0b-\r\x85\xa0  -     　"
@@ -34,8 +35,8 @@ class Encoder:
         self.max_pieces = max_pieces
         self.known: dict[str, bytes] = {}
         self.pieces = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+").findall
-        self.rare_white = re.compile(f"[{_RARE_WHITE}]").search
-        self.long_white = re.compile(r"[ \n]{2}(?:[ \n]|\Z)").search
+        # A longer run of white space is one token but for its last character, so it isn't cut at blanks.
+        self.uneven = f"[{_RARE_WHITE}]|[ \n]{{2}}(?:[ \n]|\\z)"
         # Bytes of text behind each token: byte-level vocabularies write one character a byte.
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None) or ""
         vocabulary = self.tokenizer.get_vocab()
@@ -49,12 +50,6 @@ class Encoder:
 
     def _cut(self, text: str) -> list[str]:
         """The keys of a text's pieces."""
-        if not self.rare_white(text):
-            keys = text.replace("\n", " \n").split(" ")
-            # A longer run of white space is one token but for its last character, so it stays whole.
-            if not (("" in keys or "\n" in keys) and self.long_white(text)):
-                keys[0] = " " + keys[0]
-                return keys
         return [p[1:] if p[0] == " " and p[1:].isalnum() else " " + p for p in self.pieces(text)]
 
     def _learn(self, new: list[str], batch: int = 200) -> None:
@@ -98,13 +93,36 @@ class Encoder:
             start = end
         return True
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a string column, one text's after the other's, and how many each has."""
         if len(self.known) > self.max_pieces:
             self.known.clear()
-        cut = [self._cut(t) for t in texts]
-        self._learn([*set().union(*cut).difference(self.known)])
+        # Most texts can be cut at plain blanks, all at once; only distinct pieces are looked up.
+        uneven = pc.match_substring_regex(texts, self.uneven)
+        cut = pc.split_pattern(pc.replace_substring(pc.if_else(uneven, "", texts), "\n", " \n"), " ")
+        ends = cut.offsets.to_numpy()
+        pieces = cut.flatten().dictionary_encode()
+        # No key has a blank inside, and cutting one long string is the fastest way to get them all.
+        keys = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces.dictionary)], pieces.dictionary), " ")[0].as_py().split(" ")
+        places = pieces.indices.to_numpy().copy()
+        # No blank stands before the first piece of a text.  The other texts are cut one by one and stand there whole.
+        first = [[" " + keys[place]] for place in places[ends[:-1]].tolist()]
+        for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)).tolist():
+            first[i] = self._cut(texts[i].as_py())
+        found = [*map(self.known.get, keys)]
+        new = [i for i, ids in enumerate(found) if ids is None]
+        self._learn([*{keys[i] for i in new}.union(*first).difference(self.known)])
         get = self.known.__getitem__
-        return [b"".join(map(get, keys)) for keys in cut]
+        for i in new:
+            found[i] = get(keys[i])
+        found = pa.array(found + [b"".join(map(get, some)) for some in first], pa.large_binary())
+        places[ends[:-1]] = len(keys) + np.arange(len(first))
+        ids, sizes = flat_rows(found.take(pa.array(places)), np.dtype("<u4"))
+        return ids, np.diff(np.append(0, np.cumsum(sizes))[ends])
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        ids, counts = self.flat(pa.array(texts, pa.string()))
+        return binary_rows(ids, counts).to_pylist()
 
 
 def encoder(tokenizer_file: str) -> Encoder:
